@@ -47,30 +47,52 @@ def has_label(text: Column) -> Column:
 
 
 def phone_matches(collapsed: Column) -> Column:
-    """array<struct<match_pos, start, number, digits>>, left to right."""
+    """array<struct<match_pos, start, number, digits>>, left to right.
+
+    One left fold over (gap, match) pairs carries the running offset and
+    emits each match's start, so the text is scanned a fixed number of
+    times per page however many numbers it holds.
+    """
     numbers = F.regexp_extract_all(collapsed, F.lit(PHONE), 0)
     gaps = F.split(collapsed, PHONE, -1)
     pairs = F.arrays_zip(
         F.slice(gaps, 1, F.greatest(F.size(gaps) - 1, F.lit(0))).alias("gap"),
         numbers.alias("number"),
     )
-    walk = F.aggregate(
+    empty = F.array().cast("array<struct<match_pos:int,start:int,number:string,digits:string>>")
+    return F.aggregate(
         pairs,
-        F.struct(F.lit(0).alias("offset"), F.array().cast("array<int>").alias("starts")),
+        F.struct(F.lit(0).alias("offset"), empty.alias("out")),
         lambda acc, p: F.struct(
             (acc["offset"] + F.length(p["gap"]) + F.length(p["number"])).alias("offset"),
-            F.concat(acc["starts"], F.array(acc["offset"] + F.length(p["gap"]))).alias("starts"),
+            F.concat(
+                acc["out"],
+                F.array(
+                    F.struct(
+                        F.size(acc["out"]).alias("match_pos"),
+                        (acc["offset"] + F.length(p["gap"])).alias("start"),
+                        p["number"].alias("number"),
+                        digits_of(p["number"]).alias("digits"),
+                    )
+                ),
+            ).alias("out"),
         ),
+        lambda acc: acc["out"],
     )
-    starts = walk["starts"]
+
+
+def first_of_each(sorted_arr: Column, key: str) -> Column:
+    """The first element of every run of equal ``key`` values in a sorted array.
+
+    Each element is compared with its predecessor's key through a shifted
+    copy of the keys, so the work is linear in the array's length.
+    """
+    keys = F.transform(sorted_arr, lambda x: x[key])
+    prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), keys), 1, F.size(keys))
+    zipped = F.arrays_zip(sorted_arr.alias("e"), prev.alias("p"))
     return F.transform(
-        numbers,
-        lambda num, i: F.struct(
-            i.alias("match_pos"),
-            F.element_at(starts, i + 1).alias("start"),
-            num.alias("number"),
-            digits_of(num).alias("digits"),
-        ),
+        F.filter(zipped, lambda t: t["p"].isNull() | (t["p"] != t["e"][key])),
+        lambda t: t["e"],
     )
 
 
@@ -133,13 +155,7 @@ def ranked_numbers(scored: Column) -> Column:
             m["context"].alias("context"),
         ),
     )
-    by_key = F.array_sort(keyed)
-    firsts = F.filter(
-        by_key,
-        lambda m, i: F.when(i == 0, F.lit(True)).otherwise(
-            F.element_at(by_key, i)["digits"] != m["digits"]
-        ),
-    )
+    firsts = first_of_each(F.array_sort(keyed), "digits")
     ordered = F.array_sort(
         F.transform(
             firsts,

@@ -9,7 +9,6 @@ narrow columns, and pages are parsed where they were read (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from faxsift.functions.patterns import (
     TOO_MANY_REDIRECTS,
     TOO_MANY_REDIRECTS_MESSAGE,
 )
+from faxsift.session import stage_table
 from faxsift.functions.urls import apply_to_frame, lookup_key, lookup_key_stages, resolve_stages
 
 FETCH_COLUMNS = (
@@ -169,13 +169,13 @@ def redirect_resolve(heads: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFra
     redirect: 'too_many'. A chain that ends on a key with no snapshot row is
     'missing'; otherwise 'final'.
     """
-    edges = redirect_edges(heads).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = stage_table(redirect_edges(heads), "redirect_jump_1")
     powers = {1: edges}
     p = 1
     while p * 2 <= max_hops:
-        # Each jump table is read twice by the next; keep it instead of
+        # Each jump table is read twice by the next; write it instead of
         # recomputing its whole chain of joins.
-        powers[p * 2] = _compose(powers[p], powers[p]).persist(StorageLevel.MEMORY_AND_DISK)
+        powers[p * 2] = stage_table(_compose(powers[p], powers[p]), f"redirect_jump_{p * 2}")
         p *= 2
     walk = None
     remaining = max_hops

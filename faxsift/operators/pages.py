@@ -33,7 +33,14 @@ def parse_usable(fetches: DataFrame) -> DataFrame:
     Copies of a fetch give repeated rows; callers collapse them on the
     narrow result.
     """
-    return parse_pages(fetches.filter(own_usable(fetches)).select("fetch_id", "html"))
+    pages = fetches.filter(own_usable(fetches)).select("fetch_id", "html")
+    want = fetches.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < want:
+        # Few, large input files give fewer scan tasks than cores; spread the
+        # parsing. A large table already scans in many tasks and is parsed
+        # where it is read, without moving bodies.
+        pages = pages.repartition(want)
+    return parse_pages(pages)
 
 
 def with_matches(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from faxsift.functions.text import digits_of
+from faxsift.session import stage_table
 
 
 def checked_pairs(verifications: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def number_features(contact_numbers: DataFrame) -> DataFrame:
     """Numeric features of a found number from its score, place and context."""
     ctx = F.lower(F.col("context"))
     num = F.col("number")
-    before = F.substring_index(ctx, F.lower(num), 1)
+    # Context text before the number's first occurrence in it.
+    before = F.expr("substring(lower(context), 1, greatest(instr(lower(context), lower(number)) - 1, 0))")
     return contact_numbers.select(
         "roster_id", "digits", "number",
         (F.col("score") >= 11).cast("double").alias("near_label"),
@@ -107,12 +109,19 @@ def fax_number_classifier(contact_numbers: DataFrame, verifications: DataFrame,
     from pyspark.ml.feature import VectorAssembler
 
     feats = number_features(contact_numbers)
+    feats = feats.select(
+        "roster_id", "digits", "number", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES]
+    )
     checked = checked_pairs(verifications).filter(F.col("kind").isin("fax", "voice"))
     rows = feats.join(checked, ["roster_id", "digits"], "left")
     holdout = (F.abs(F.xxhash64("roster_id", "digits", F.lit(seed))) % 5) == 0
     rows = rows.withColumn("label", F.when(F.col("kind") == "fax", 1.0).when(F.col("kind") == "voice", 0.0))
     rows = rows.withColumn("held_out", F.col("label").isNotNull() & holdout)
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    # Training reads its rows once per iteration: write them once instead of
+    # recomputing the crawl each time.
+    assembled = stage_table(
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows), "classifier_rows"
+    )
     train = assembled.filter(F.col("label").isNotNull() & ~F.col("held_out"))
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
     scored = model.transform(assembled)

@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from faxsift.operators import crawl_stats, roster as rost, verification
 from faxsift.operators import fetches as fx
+from faxsift.plans import export, history, incremental
 from faxsift.plans import outputs as out
+from faxsift.session import shared_dir
 from faxsift.plans.crawl import CrawlRun
 from faxsift.sources.tables import read_table
 
 _RUNS: dict[tuple, CrawlRun] = {}
 
 
+def reset_runs() -> None:
+    """Forget shared runs, so the next query builds its intermediate tables afresh."""
+    _RUNS.clear()
+
+
 def crawl_run(spark: SparkSession, folder: str) -> CrawlRun:
     """The shared report run over a folder's roster and fetch tables."""
     key = (id(spark), folder)
@@ -279,3 +288,50 @@ def fax_number_classifier(spark, folder):
     return verification.fax_number_classifier(
         out.site_contact_numbers(run), read_table(spark, folder, "fax_verifications")
     )
+
+
+# ---- reports over time -------------------------------------------------------
+def report_by_crawl(spark, folder):
+    """The report as it stood when each finished crawl run ended."""
+    return history.report_by_crawl(crawl_run(spark, folder), read_table(spark, folder, "crawl_batches"))
+
+
+def report_diff(spark, folder):
+    """Report changes between the last two finished crawl runs."""
+    batches = read_table(spark, folder, "crawl_batches")
+    t1, t2 = history.default_diff_cutoffs(batches)
+    return history.report_diff(crawl_run(spark, folder), t1, t2)
+
+
+def page_number_changes(spark, folder):
+    run = crawl_run(spark, folder)
+    return history.page_number_changes(run.fetches, run.facts)
+
+
+def resume_frontier(spark, folder):
+    """Pages still to fetch after each stopped, not yet resumed crawl run."""
+    run = crawl_run(spark, folder)
+    usable = rost.roster_validation(_roster(spark, folder)).filter("usable")
+    return history.resume_frontier(run, read_table(spark, folder, "crawl_batches"), usable)
+
+
+def report_csv_export(spark, folder, path=None):
+    """Write the report as a headed CSV (under the shared folder by default) and read it back."""
+    out = path or f"{shared_dir(spark).rstrip('/')}/report_csv-{uuid.uuid4().hex}"
+    return export.report_csv_export(crawl_run(spark, folder).report, out)
+
+
+def report_incremental_upsert(spark, folder, root=None):
+    """Keep a report table current with two runs: at the middle crawl's end, then at the last landing.
+
+    The second run parses only fetches that landed after the first cutoff
+    (late rows included) and rewrites only the report rows they affect.
+    """
+    roster = _roster(spark, folder)
+    fetches = _fetches(spark, folder)
+    table = incremental.ReportTable(spark, root or f"{shared_dir(spark).rstrip('/')}/report_table-{uuid.uuid4().hex}")
+    cutoffs = [t for _, t in history.finished_cutoffs(read_table(spark, folder, "crawl_batches"))]
+    last = fetches.agg(F.max("landed_at")).first()[0]
+    if cutoffs:
+        table.upsert_to(roster, fetches, cutoffs[len(cutoffs) // 2])
+    return table.upsert_to(roster, fetches, last)

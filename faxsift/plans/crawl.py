@@ -22,7 +22,6 @@ splits skewed partitions (a district host's shared probe pages).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,22 +33,23 @@ from faxsift.functions.patterns import (
     NOT_IN_SNAPSHOT_MESSAGE,
     SEPARATOR,
 )
+from faxsift.functions.text import first_of_each
 from faxsift.functions.urls import host_key, lookup_key, normalize_url, url_is_parseable
 from faxsift.operators import fetches as fx
 from faxsift.operators import links as lk
 from faxsift.operators.pages import page_facts, parse_usable
+from faxsift.session import stage_table
 
 REPORT_COLUMNS = ("roster_id", "website", "site_title", "fax_numbers", "found_on", "errors")
 
 
 def shared_facts(fetches: DataFrame) -> DataFrame:
-    """Parsed facts for every usable fetch, kept for reuse across runs.
+    """Parsed facts for every usable fetch, written once for reuse across runs.
 
     Facts depend only on a fetch's own body, so runs at different cutoffs
-    share them. Kept in memory and on disk; a lost block is recomputed
-    from the fetch table.
+    share them.
     """
-    return page_facts(parse_usable(fetches)).persist(StorageLevel.MEMORY_AND_DISK)
+    return stage_table(page_facts(parse_usable(fetches)), "page_facts")
 
 
 def _gate_join(visits: DataFrame, gate: DataFrame, key: str = "lookup_key") -> DataFrame:
@@ -88,18 +88,31 @@ class CrawlRun:
         self._facts = facts
         self._cache: dict[str, DataFrame] = {}
 
-    def _memo(self, name: str, build, persist: bool = False) -> DataFrame:
+    def with_roster(self, roster: DataFrame) -> "CrawlRun":
+        """The same run over other roster rows, sharing snapshot, gate and parsed pages."""
+        other = CrawlRun(roster, self.fetches, as_of=self.as_of, facts=self.facts)
+        for name in ("heads", "redirects", "gate"):
+            other._cache[name] = getattr(self, name)
+        return other
+
+    def with_tables(self, heads: DataFrame, gate: DataFrame) -> "CrawlRun":
+        """Use already computed snapshot heads and gate (for example read back from storage)."""
+        self._cache["heads"] = heads
+        self._cache["gate"] = gate
+        return self
+
+    def _memo(self, name: str, build, stage: bool = False) -> DataFrame:
         if name not in self._cache:
             df = build()
-            if persist:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            if stage:
+                df = stage_table(df, name)
             self._cache[name] = df
         return self._cache[name]
 
     # ---- responses -------------------------------------------------------
     @property
     def heads(self) -> DataFrame:
-        return self._memo("heads", lambda: fx.snapshot_heads(self.fetches, self.as_of), persist=True)
+        return self._memo("heads", lambda: fx.snapshot_heads(self.fetches, self.as_of), stage=True)
 
     @property
     def redirects(self) -> DataFrame:
@@ -107,7 +120,7 @@ class CrawlRun:
 
     @property
     def gate(self) -> DataFrame:
-        return self._memo("gate", lambda: fx.response_gate(self.heads, self.redirects), persist=True)
+        return self._memo("gate", lambda: fx.response_gate(self.heads, self.redirects), stage=True)
 
     @property
     def facts(self) -> DataFrame:
@@ -154,7 +167,7 @@ class CrawlRun:
             )
             return _gate_join(s, self.gate)
 
-        return self._memo("sites", build, persist=True)
+        return self._memo("sites", build, stage=True)
 
     @property
     def homepages(self) -> DataFrame:
@@ -169,7 +182,7 @@ class CrawlRun:
                 lk.annotate_links(F.col("links"), F.col("website")).alias("anchors"),
             )
 
-        return self._memo("homepages", build, persist=True)
+        return self._memo("homepages", build, stage=True)
 
     @property
     def titles(self) -> DataFrame:
@@ -194,7 +207,7 @@ class CrawlRun:
             )
             return h.withColumn("frontier", lk.frontier_urls(F.col("candidates"), F.col("probes")))
 
-        return self._memo("frontiers", build, persist=True)
+        return self._memo("frontiers", build, stage=True)
 
     @property
     def visits(self) -> DataFrame:
@@ -241,7 +254,7 @@ class CrawlRun:
             g = v.groupBy("website").agg(F.array_sort(F.collect_list("v")).alias("visits"))
             return g.select("website", "visits", *site_columns(F.col("visits")))
 
-        return self._memo("site_results", build, persist=True)
+        return self._memo("site_results", build, stage=True)
 
     # ---- report ------------------------------------------------------------
     @property
@@ -303,11 +316,7 @@ def site_faxes_array(visits: Column) -> Column:
             ),
         )
     )
-    by_key = F.array_sort(flat)
-    firsts = F.filter(
-        by_key,
-        lambda h, i: F.when(i == 0, F.lit(True)).otherwise(F.element_at(by_key, i)["digits"] != h["digits"]),
-    )
+    firsts = first_of_each(F.array_sort(flat), "digits")
     ordered = F.array_sort(
         F.transform(
             firsts,

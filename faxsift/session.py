@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution for runtime join choice,
 # partition coalescing and skew splitting; UTC so timestamps print alike
@@ -49,3 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
         return spark.sparkContext.getCheckpointDir() or configured
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faxsift-"))
     return spark.sparkContext.getCheckpointDir()
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Used for intermediate tables that several later steps read: the written
+    table survives lost executors (unlike cached blocks), cuts the lineage
+    so plans stay small, and gives the optimizer its real size. Each call
+    writes to a new folder, so nothing existing is overwritten.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}/{label}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
