@@ -35,6 +35,32 @@ SNAPSHOT_COLUMNS = (
 )
 
 
+# DuckDB SQL for a URL's lookup key (the column ``url``), shared by the SQL below.
+LOOKUP_KEY_SQL = r"""CASE WHEN strpos(split_part(url, '#', 1), '://') > 0 THEN
+      lower(regexp_extract(split_part(url, '#', 1), '^(.*?)://([^/?]*)(.*)$', 1)) || '://' ||
+      lower(regexp_extract(split_part(url, '#', 1), '^(.*?)://([^/?]*)(.*)$', 2)) ||
+      CASE WHEN regexp_extract(split_part(url, '#', 1), '^(.*?)://([^/?]*)(.*)$', 3) = '' THEN '/'
+           ELSE regexp_extract(split_part(url, '#', 1), '^(.*?)://([^/?]*)(.*)$', 3) END
+    ELSE split_part(url, '#', 1) END"""
+
+# SQL over the same tables (DuckDB dialect) stating what fetch_dedup returns.
+FETCH_DEDUP_SQL = """
+SELECT fetch_id, any_value(crawl_id) AS crawl_id, any_value(url) AS url, any_value(status) AS status,
+       any_value(content_type) AS content_type, any_value(location) AS location, any_value(html) AS html,
+       any_value(error_class) AS error_class, any_value(error_message) AS error_message,
+       any_value(fetched_at) AS fetched_at, any_value(landed_at) AS landed_at, count(*)::BIGINT AS copies
+FROM crawl_fetches GROUP BY fetch_id
+"""
+
+# SQL over the same tables (DuckDB dialect) stating what fetch_snapshot returns (no cutoff).
+FETCH_SNAPSHOT_SQL = f"""
+WITH k AS (SELECT DISTINCT {LOOKUP_KEY_SQL} AS lookup_key, * FROM crawl_fetches),
+r AS (SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM k)
+SELECT lookup_key, fetch_id, crawl_id, url, status, content_type, location, html, error_class, error_message, fetched_at
+FROM r WHERE rn = 1
+"""
+
+
 def landed_by(fetches: DataFrame, as_of=None) -> DataFrame:
     """Fetch rows landed at or before ``as_of`` (all rows when it is None)."""
     if as_of is None:

@@ -23,6 +23,20 @@ FROM s
 """
 
 
+# SQL (DuckDB dialect) stating what roster_validation returns.
+ROSTER_VALIDATION_SQL = r"""
+WITH n AS (""" + URL_NORMALIZE_SQL + r"""),
+h AS (SELECT roster_id, website AS normalized, regexp_extract(website, '(?s)^.*?://([^/?#]*)', 1) AS host FROM n),
+r AS (SELECT roster_id, normalized,
+  CASE WHEN normalized = '' THEN 'empty'
+       WHEN host = '' THEN 'no_host'
+       WHEN regexp_matches(host, '[\[\]]')
+         OR regexp_matches(host, '[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]')
+         OR strpos(host, '.') = 0 THEN 'bad_host' END AS reason FROM h)
+SELECT roster_id, normalized, reason IS NULL AS usable, reason FROM r
+"""
+
+
 def url_normalize(roster: DataFrame) -> DataFrame:
     return roster.select("roster_id", normalize_url(F.col("website")).alias("website"))
 
