@@ -70,7 +70,7 @@ def late_fetch_audit(fetches: DataFrame, batches: DataFrame) -> DataFrame:
     late = F.when(
         F.col("finished_at").isNotNull(), F.col("landed_at") > F.col("finished_at")
     ).otherwise(delay_us > F.lit(24 * 3600 * 1_000_000))
-    per = d.join(F.broadcast(b), "crawl_id", "inner").groupBy("crawl_id").agg(
+    per = d.join(b, "crawl_id", "inner").groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(late).alias("late"),
         F.max(F.floor(delay_us / F.lit(1_000_000))).cast("long").alias("max_delay_s"),

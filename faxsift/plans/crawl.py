@@ -232,7 +232,7 @@ class CrawlRun:
         """Visits with the ranked numbers and hits of their page (ok visits)."""
 
         def build() -> DataFrame:
-            f = self.facts.select(F.col("fetch_id").alias("_f_id"), "ranked", "hits")
+            f = self.facts.select(F.col("fetch_id").alias("_f_id"), "mentions_fax", "ranked", "hits")
             v = self.visits
             j = v.join(f, (F.col("outcome") == "ok") & (F.col("final_fetch_id") == F.col("_f_id")), "left")
             return j.drop("_f_id")

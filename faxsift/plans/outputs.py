@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from faxsift.functions.patterns import CHECKPOINT_INTERVAL, NOT_FOUND, PROBE_PATHS
+from faxsift.functions.patterns import ACCEPT_SCORE, CHECKPOINT_INTERVAL, NOT_FOUND, PROBE_PATHS
 from faxsift.functions.text import phone_matches, scored_matches
 from faxsift.functions.urls import host_key
 from faxsift.operators import links as lk
+from faxsift.operators.ordering import with_position
 from faxsift.operators.pages import parse_usable, with_matches
 from faxsift.plans.crawl import CrawlRun
 
@@ -223,23 +224,27 @@ def site_contact_numbers(run: CrawlRun) -> DataFrame:
     v = run.visit_pages.filter((F.col("outcome") == "ok") & F.col("ranked").isNotNull())
     home_ok = run.sites.filter(F.col("outcome") == "ok").select("website")
     rows = v.join(home_ok, "website", "left_semi").select(
-        "website", "page_rank", "url", "final_fetch_id", F.explode("ranked").alias("h"),
-        "hits",
+        "website", "page_rank", "url", "mentions_fax", F.explode("ranked").alias("h"),
     )
+    # The page's acceptance rule, applied per number: the same test that
+    # selects a page's hits from its ranked numbers. A number counts as
+    # accepted for the site when any visited page accepted it, so the
+    # accepted numbers are exactly the site's fax numbers.
+    accepted = F.col("mentions_fax") | (F.col("h.score") >= ACCEPT_SCORE)
     rows = rows.select(
         "website",
         F.col("h.digits").alias("digits"),
         F.struct(
             F.col("page_rank"), F.col("h.hit_rank").alias("hit_rank"), F.col("h.number").alias("number"),
             F.col("h.score").alias("score"), F.col("h.context").alias("context"), F.col("url"),
-            F.exists("hits", lambda x: x["digits"] == F.col("h.digits")).alias("accepted"),
         ).alias("c"),
+        accepted.alias("accepted"),
     )
-    best = rows.groupBy("website", "digits").agg(F.min("c").alias("c"))
+    best = rows.groupBy("website", "digits").agg(F.min("c").alias("c"), F.bool_or("accepted").alias("accepted"))
     return run.for_roster(best).select(
         "roster_id", "digits", F.col("c.number").alias("number"), F.col("c.score").alias("score"),
         F.col("c.context").alias("context"), F.col("c.page_rank").cast("int").alias("page_rank"),
-        F.col("c.url").alias("url"), F.col("c.accepted").alias("accepted"),
+        F.col("c.url").alias("url"), "accepted",
     )
 
 
@@ -292,16 +297,18 @@ def run_summary(report: DataFrame) -> DataFrame:
 def running_counts(report: DataFrame, interval: int = CHECKPOINT_INTERVAL) -> DataFrame:
     """Cumulative counts at every ``interval``-th roster row and at the last.
 
-    Rows are first summed per block of ``interval`` consecutive positions;
-    only those block totals (one per checkpoint) meet in a running sum.
+    Positions come from a distributed dense ranking by roster_id. Rows are
+    then summed per block of ``interval`` consecutive positions; only those
+    block totals (one per checkpoint) meet in a running sum.
     """
     found = (F.col("fax_numbers") != NOT_FOUND).cast("long")
     errs = (F.col("errors") != "").cast("long")
-    pos = F.row_number().over(Window.orderBy("roster_id"))
-    ranked = report.select(pos.alias("i"), found.alias("f"), errs.alias("e"))
+    flags = report.select("roster_id", found.alias("f"), errs.alias("e"))
+    ranked = with_position(flags, [F.col("roster_id")], "i")
     blocks = ranked.groupBy(((F.col("i") - 1) / interval).cast("long").alias("b")).agg(
         F.max("i").alias("checkpoint"), F.count(F.lit(1)).alias("n"), F.sum("f").alias("f"), F.sum("e").alias("e")
     )
+    # One row per checkpoint: a running sum over them in one task is cheap.
     w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return blocks.select(
         F.col("checkpoint").cast("long").alias("checkpoint"),
