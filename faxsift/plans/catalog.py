@@ -8,11 +8,11 @@ once and reused, as a team would keep a parsed-pages table between reports.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from faxsift.operators import crawl_stats, roster as rost, verification
 from faxsift.operators import fetches as fx
 from faxsift.plans import export, history, incremental
