@@ -47,157 +47,195 @@ def _roster(spark, folder):
 
 # ---- fetch table -----------------------------------------------------------
 def fetch_dedup(spark, folder):
+    """Each fetch_id once, with the number of delivered copies it had."""
     return fx.fetch_dedup(_fetches(spark, folder))
 
 
 def fetch_snapshot(spark, folder):
+    """One stored response per lookup key: the latest fetch (then the larger fetch_id)."""
     return fx.fetch_snapshot(_fetches(spark, folder))
 
 
 def redirect_resolve(spark, folder):
+    """Final key, hop count and outcome of every snapshot key's redirect chain (at most 30 hops)."""
     return crawl_run(spark, folder).redirects
 
 
 def response_gate(spark, folder):
+    """ok, skipped or error per snapshot key, with the error class and message the report uses."""
     return crawl_run(spark, folder).gate.select("lookup_key", "outcome", "error_class", "error_message")
 
 
 def url_fetch_history(spark, folder):
+    """Per lookup key: fetches, crawls, first and last fetch, distinct statuses, bodies and spellings."""
     return crawl_stats.url_fetch_history(_fetches(spark, folder))
 
 
 def late_fetch_audit(spark, folder):
+    """Per crawl run: fetches, how many landed late, and the largest landing delay."""
     return crawl_stats.late_fetch_audit(_fetches(spark, folder), read_table(spark, folder, "crawl_batches"))
 
 
 def crawl_coverage(spark, folder):
+    """Per crawl run and response class (transport, redirect, 4xx, 5xx, non-HTML, empty, HTML): fetches and URLs."""
     return crawl_stats.crawl_coverage(_fetches(spark, folder))
 
 
 def host_fetch_stats(spark, folder):
+    """Per host: fetch volume, distinct URLs, failures and failure rate, first and last fetch."""
     return crawl_stats.host_fetch_stats(_fetches(spark, folder))
 
 
 def body_size_quantiles(spark, folder):
+    """Per crawl run: approximate median, 90th and 99th percentile body length, exact count and maximum."""
     return crawl_stats.body_size_quantiles(_fetches(spark, folder))
 
 
 # ---- pages -----------------------------------------------------------------
 def page_text(spark, folder):
+    """Visible text of every usable snapshot page."""
     return out.page_text(crawl_run(spark, folder))
 
 
 def page_title(spark, folder):
+    """Title of every usable snapshot page: the title element, else the first h1, else ''."""
     return out.page_title(crawl_run(spark, folder))
 
 
 def page_links(spark, folder):
+    """Every anchor with an href on usable snapshot pages, in document order."""
     return out.page_links(crawl_run(spark, folder))
 
 
 def text_collapse(spark, folder):
+    """Page text with every white-space run collapsed to one space (the text all offsets refer to)."""
     return out.text_collapse(crawl_run(spark, folder))
 
 
 def phone_matches(spark, folder):
+    """Every North-American-shaped number in each page's collapsed text, with its offset."""
     return out.phone_matches_table(crawl_run(spark, folder))
 
 
 def match_context(spark, folder):
+    """The 40- and 120-character windows around every number match, and the stripped display context."""
     return out.match_context(crawl_run(spark, folder))
 
 
 def label_score(spark, folder):
+    """Score of every number match: 1, plus 10 for a fax label in the near window, plus 5 in the wide one."""
     return out.label_score(crawl_run(spark, folder))
 
 
 def page_label_flag(spark, folder):
+    """Whether each usable page mentions a fax label anywhere."""
     return out.page_label_flag(crawl_run(spark, folder))
 
 
 def page_number_rank(spark, folder):
+    """Each page's distinct numbers, best score first, ties in text order."""
     return out.page_number_rank(crawl_run(spark, folder))
 
 
 def page_faxes(spark, folder):
+    """Each page's accepted fax hits: all ranked numbers on a page that mentions fax, else near-label ones."""
     return out.page_faxes(crawl_run(spark, folder))
 
 
 def label_pages_without_numbers(spark, folder):
+    """Pages that mention a fax label but yield no accepted number, with the text near the label."""
     return out.label_pages_without_numbers(crawl_run(spark, folder))
 
 
 def approx_numbers_per_host(spark, folder):
+    """Per host: estimated distinct numbers on its stored pages, and its pages with a match."""
     return out.approx_numbers_per_host(crawl_run(spark, folder))
 
 
 # ---- roster ----------------------------------------------------------------
 def url_normalize(spark, folder):
+    """The start URL the crawl requests for each roster row."""
     return rost.url_normalize(_roster(spark, folder))
 
 
 def roster_validation(spark, folder):
+    """Each roster row's start URL, whether it can name a site, and why not."""
     return rost.roster_validation(_roster(spark, folder))
 
 
 def duplicate_roster_sites(spark, folder):
+    """Roster rows naming the same start page as another row, up to host case, 'www.' and a final slash."""
     return rost.duplicate_roster_sites(_roster(spark, folder))
 
 
 def host_key_groups(spark, folder):
+    """Per host key: how many roster rows and distinct websites share it."""
     return out.host_key_groups(_roster(spark, folder))
 
 
 # ---- sites -----------------------------------------------------------------
 def page_lookup(spark, folder):
+    """The stored final response attached to every roster homepage request."""
     return out.page_lookup(crawl_run(spark, folder))
 
 
 def link_scheme_filter(spark, folder):
+    """Homepage links that can lead to a page (no empty, mail, phone or script links)."""
     return out.link_scheme_filter(crawl_run(spark, folder))
 
 
 def link_resolve(spark, folder):
+    """Homepage links resolved against the site's start URL."""
     return out.link_resolve(crawl_run(spark, folder))
 
 
 def same_site_filter(spark, folder):
+    """Resolved homepage links on the site's own host."""
     return out.same_site_filter(crawl_run(spark, folder))
 
 
 def keyword_link_filter(spark, folder):
+    """Same-site homepage links whose href or text mentions a contact-like word."""
     return out.keyword_link_filter(crawl_run(spark, folder))
 
 
 def candidate_links(spark, folder):
+    """Each site's first six distinct contact-like links, in document order."""
     return out.candidate_links(crawl_run(spark, folder))
 
 
 def common_path_probe(spark, folder):
+    """The six well-known contact paths at the host root of every site with a usable homepage."""
     return out.common_path_probe(crawl_run(spark, folder))
 
 
 def crawl_frontier(spark, folder):
+    """Each site's ordered sub-pages to visit: discovered links, then probe paths, at most ten."""
     return out.crawl_frontier(crawl_run(spark, folder))
 
 
 def site_visits(spark, folder):
+    """Every page visit the report makes, homepage first, with its outcome."""
     return out.site_visits(crawl_run(spark, folder))
 
 
 def site_faxes(spark, folder):
+    """Per roster row, the distinct accepted numbers across its visits; the first visit's spelling wins."""
     return out.site_faxes(crawl_run(spark, folder))
 
 
 def site_sources(spark, folder):
+    """Per roster row, the visited pages that gave at least one accepted number, in visit order."""
     return out.site_sources(crawl_run(spark, folder))
 
 
 def site_errors(spark, folder):
+    """Per roster row, the error messages of its visits in visit order."""
     return out.site_errors(crawl_run(spark, folder))
 
 
 def site_contact_numbers(spark, folder):
+    """Per roster row, every distinct number seen on its visited pages, accepted or not."""
     return out.site_contact_numbers(crawl_run(spark, folder))
 
 
@@ -208,63 +246,78 @@ def site_fax_report(spark, folder):
 
 
 def homepage_fax_report(spark, folder):
+    """The report from homepages only, without visiting sub-pages."""
     return out.homepage_fax_report(crawl_run(spark, folder))
 
 
 def run_summary(spark, folder):
+    """Totals over the report: rows, rows with a number, rows without, rows with any error."""
     return out.run_summary(crawl_run(spark, folder).report)
 
 
 def running_counts(spark, folder):
+    """Cumulative totals at every 25th roster row and at the last."""
     return out.running_counts(crawl_run(spark, folder).report)
 
 
 def list_summary(spark, folder):
+    """The run summary per roster list, with its found rate."""
     return out.list_summary(crawl_run(spark, folder))
 
 
 def error_breakdown(spark, folder):
+    """Report error messages counted by kind and class."""
     return out.error_breakdown(crawl_run(spark, folder))
 
 
 def snapshot_gaps(spark, folder):
+    """URLs the report needs that have no stored response, with how many roster rows need each."""
     return out.snapshot_gaps(crawl_run(spark, folder))
 
 
 def refetch_queue(spark, folder):
+    """Needed pages worth fetching again: missing, transport failures and server errors."""
     return out.refetch_queue(crawl_run(spark, folder))
 
 
 def probe_path_yield(spark, folder):
+    """Per probe path and for discovered links: visits, successes and visits that gave numbers."""
     return out.probe_path_yield(crawl_run(spark, folder))
 
 
 def homepage_outcomes_by_host(spark, folder):
+    """Per host key, how roster homepages fared."""
     return out.homepage_outcomes_by_host(crawl_run(spark, folder))
 
 
 def shared_number_sites(spark, folder):
+    """Reported numbers that sites on other hosts report too."""
     return out.shared_number_sites(crawl_run(spark, folder))
 
 
 def inherited_probe_numbers(spark, folder):
+    """Numbers a sub-site got only from probe pages at its shared host root."""
     return out.inherited_probe_numbers(crawl_run(spark, folder))
 
 
 def fax_number_index(spark, folder):
+    """Per accepted number: how many sites, hosts and spellings list it."""
     return out.fax_number_index(crawl_run(spark, folder))
 
 
 def top_shared_numbers(spark, folder):
+    """The hundred accepted numbers reported by the most roster rows."""
     return out.top_shared_numbers(crawl_run(spark, folder))
 
 
 def site_alias_groups(spark, folder):
+    """Start pages that end, after redirects, at the same stored page."""
     return out.site_alias_groups(crawl_run(spark, folder))
 
 
 # ---- hand checks -----------------------------------------------------------
 def verification_eval(spark, folder):
+    """Reported numbers against hand checks, per roster list: correct, wrong kind, unchecked, missed."""
     run = crawl_run(spark, folder)
     return verification.verification_eval(
         out.site_faxes(run), _roster(spark, folder), read_table(spark, folder, "fax_verifications")
@@ -272,6 +325,7 @@ def verification_eval(spark, folder):
 
 
 def verified_fax_lookup(spark, folder):
+    """For each hand-checked fax number: whether, where and with what score the crawl found it."""
     run = crawl_run(spark, folder)
     return verification.verified_fax_lookup(
         out.site_contact_numbers(run), read_table(spark, folder, "fax_verifications")
@@ -279,11 +333,13 @@ def verified_fax_lookup(spark, folder):
 
 
 def score_precision(spark, folder):
+    """For each label score: how often hand checks confirm a found number as fax."""
     run = crawl_run(spark, folder)
     return verification.score_precision(out.site_contact_numbers(run), read_table(spark, folder, "fax_verifications"))
 
 
 def fax_number_classifier(spark, folder):
+    """A logistic regression, trained on hand checks, scoring every found number as fax or voice."""
     run = crawl_run(spark, folder)
     return verification.fax_number_classifier(
         out.site_contact_numbers(run), read_table(spark, folder, "fax_verifications")
