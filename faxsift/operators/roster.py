@@ -37,6 +37,43 @@ SELECT roster_id, normalized, reason IS NULL AS usable, reason FROM r
 """
 
 
+# SQL (DuckDB dialect) stating what duplicate_roster_sites returns.
+DUPLICATE_ROSTER_SITES_SQL = r"""
+WITH n AS (""" + URL_NORMALIZE_SQL + r"""),
+p AS (SELECT roster_id, website,
+        regexp_matches(website, '(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)(.*)$') AS ok,
+        lower(regexp_extract(website, '(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)(.*)$', 1)) AS scheme,
+        replace(lower(regexp_extract(website, '(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)(.*)$', 2)), 'www.', '') AS host,
+        regexp_extract(website, '(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)(.*)$', 3) AS rest
+      FROM n WHERE website <> ''),
+k AS (SELECT roster_id, website,
+        regexp_replace(CASE WHEN ok THEN (CASE WHEN scheme = 'https' THEN 'http' ELSE scheme END) || '://' || host || rest
+                            ELSE website END, '/$', '') AS key
+      FROM p),
+g AS (SELECT key, count(*) AS group_size, min(roster_id) AS group_first_id FROM k GROUP BY key),
+e AS (SELECT key, website, count(*) AS same FROM k GROUP BY key, website)
+SELECT k.roster_id, g.group_first_id, e.same > 1 AS exact, g.group_size::BIGINT AS group_size
+FROM k JOIN g USING (key) JOIN e USING (key, website)
+WHERE g.group_size > 1
+"""
+
+# SQL (DuckDB dialect) stating what host_key_groups returns.
+HOST_KEY_GROUPS_SQL = r"""
+WITH n AS (""" + URL_NORMALIZE_SQL + r"""),
+a AS (SELECT roster_id, website,
+        regexp_extract(website, '(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1) AS auth
+      FROM n WHERE website <> ''),
+h AS (SELECT roster_id, website,
+        CASE WHEN regexp_matches(auth, '[\[\]]')
+              AND NOT regexp_matches(auth, '^([^@\[\]]*@)?\[[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*\](:[0-9]*)?$') THEN ''
+             ELSE replace(lower(auth), 'www.', '') END AS host_key
+      FROM a)
+SELECT host_key, count(*)::BIGINT AS sites, count(DISTINCT website)::BIGINT AS distinct_websites,
+       min(roster_id) AS first_roster_id
+FROM h GROUP BY host_key
+"""
+
+
 def url_normalize(roster: DataFrame) -> DataFrame:
     return roster.select("roster_id", normalize_url(F.col("website")).alias("website"))
 

@@ -16,6 +16,8 @@ TABLES = ("site_roster", "crawl_fetches", "crawl_batches", "fax_verifications")
 CASES = {
     "url_normalize": roster.URL_NORMALIZE_SQL,
     "roster_validation": roster.ROSTER_VALIDATION_SQL,
+    "duplicate_roster_sites": roster.DUPLICATE_ROSTER_SITES_SQL,
+    "host_key_groups": roster.HOST_KEY_GROUPS_SQL,
     "fetch_dedup": fetches.FETCH_DEDUP_SQL,
     "fetch_snapshot": fetches.FETCH_SNAPSHOT_SQL,
     "url_fetch_history": crawl_stats.URL_FETCH_HISTORY_SQL,
