@@ -391,3 +391,14 @@ def report_incremental_upsert(spark, folder, root=None):
     if cutoffs:
         table.upsert_to(roster, fetches, cutoffs[len(cutoffs) // 2])
     return table.upsert_to(roster, fetches, last)
+
+
+def site_fax_history(spark, folder):
+    """Per roster row and reported number: the first and last finished crawl whose report listed it."""
+    batches = read_table(spark, folder, "crawl_batches")
+    return history.site_fax_history(history.report_by_crawl(crawl_run(spark, folder), batches), batches)
+
+
+def number_format_audit(spark, folder):
+    """Per number spelling shape: matches, pages, distinct ranked numbers and accepted ones."""
+    return out.number_format_audit(crawl_run(spark, folder))

@@ -504,3 +504,35 @@ def host_key_groups(roster: DataFrame) -> DataFrame:
         F.count_distinct("website").alias("distinct_websites"),
         F.min("roster_id").alias("first_roster_id"),
     )
+
+
+# A number's spelling with every decimal digit replaced by 'd', e.g. "(ddd) ddd-dddd".
+def number_shape(number):
+    return F.regexp_replace(number, r"\p{Nd}", "d")
+
+
+def number_format_audit(run: CrawlRun) -> DataFrame:
+    """How often each number spelling occurs on snapshot pages, and how often it is accepted.
+
+    One row per shape: matches (all phone_matches rows), pages (pages with
+    such a match), ranked (distinct numbers kept by page_number_rank) and
+    accepted (those among page_faxes). Helps decide whether the number
+    pattern or the acceptance rule should change.
+    """
+    facts = run.page_facts
+    ranked = facts.select("fetch_id", "mentions_fax", F.explode("ranked").alias("h")).select(
+        number_shape(F.col("h.number")).alias("shape"),
+        (F.col("mentions_fax") | (F.col("h.score") >= ACCEPT_SCORE)).alias("accepted"),
+    )
+    per_ranked = ranked.groupBy("shape").agg(
+        F.count(F.lit(1)).alias("ranked"), F.count_if("accepted").alias("accepted")
+    )
+    matches = _match_rows(run).select("fetch_id", number_shape(F.col("m.number")).alias("shape"))
+    per_match = matches.groupBy("shape").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_distinct("fetch_id").alias("pages")
+    )
+    return per_match.join(per_ranked, "shape", "left").select(
+        "shape", "matches", "pages",
+        F.coalesce("ranked", F.lit(0)).cast("long").alias("ranked"),
+        F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
+    )

@@ -98,3 +98,19 @@ def test_resume_frontier(spark, tiny, tables):
                     want.add((c, rid, rank, url))
     got = {tuple(r) for r in catalog.resume_frontier(spark, tiny).collect()}
     assert got == want
+
+
+def test_site_fax_history(spark, tiny, tables):
+    _, _, batches = tables
+    order = {b["crawl_id"]: (b["finished_at"], b["crawl_id"]) for b in batches if b["finished_at"] is not None}
+    last = max(order, key=order.get)
+    seen = defaultdict(list)
+    for r in catalog.report_by_crawl(spark, tiny).collect():
+        for d in _digit_set(r.fax_numbers):
+            seen[(r.roster_id, d)].append(r.crawl_id)
+    want = {}
+    for k, crawls in seen.items():
+        crawls = sorted(set(crawls), key=order.get)
+        want[k] = (crawls[0], crawls[-1], len(crawls), crawls[-1] == last)
+    got = {(r.roster_id, r.digits): tuple(r)[2:] for r in catalog.site_fax_history(spark, tiny).collect()}
+    assert got == want

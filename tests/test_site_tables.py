@@ -102,3 +102,12 @@ def test_verification_eval_by_hand(spark, small):
             want[lst][3] += 1
     got = {r.list_name: [r.true_fax, r.wrong_kind, r.unchecked, r.missed] for r in catalog.verification_eval(spark, small).collect()}
     assert {k: v for k, v in got.items() if any(v)} == dict(want)
+
+
+def test_number_format_audit_adds_up(spark, small):
+    rows = catalog.number_format_audit(spark, small).collect()
+    assert sum(r.matches for r in rows) == catalog.phone_matches(spark, small).count()
+    assert sum(r.ranked for r in rows) == catalog.page_number_rank(spark, small).count()
+    assert sum(r.accepted for r in rows) == catalog.page_faxes(spark, small).count()
+    for r in rows:
+        assert set(r.shape) <= set("d()+-. ") and r.accepted <= r.ranked <= r.matches
