@@ -139,23 +139,35 @@ def fetch_snapshot(fetches: DataFrame, as_of=None) -> DataFrame:
     return _latest(keyed, SNAPSHOT_COLUMNS).select(*SNAPSHOT_COLUMNS)
 
 
-def snapshot_heads(fetches: DataFrame, as_of=None) -> DataFrame:
-    """The snapshot without bodies: what redirects, gating and lookups need.
+HEAD_COLUMNS = (
+    "lookup_key", "fetch_id", "crawl_id", "url", "status", "content_type", "location",
+    "has_body", "error_class", "error_message", "fetched_at",
+)
 
-    ``has_body`` replaces ``html`` so the shuffle carries one boolean
-    instead of the page.
+
+def fetch_heads(fetches: DataFrame) -> DataFrame:
+    """Every fetch row without its body: keyed, with ``has_body`` instead of ``html``.
+
+    No shuffle. Computing it once lets snapshots at many cutoffs read a
+    narrow table instead of the body column each time.
     """
-    keyed = landed_by(fetches, as_of).select(
+    return fetches.select(
         lookup_key(F.col("url")).alias("lookup_key"),
         "fetch_id", "crawl_id", "url", "status", "content_type", "location",
         (F.col("html").isNotNull() & (F.col("html") != "")).alias("has_body"),
-        "error_class", "error_message", "fetched_at",
-    )
-    cols = (
-        "lookup_key", "fetch_id", "crawl_id", "url", "status", "content_type", "location",
-        "has_body", "error_class", "error_message", "fetched_at",
+        "error_class", "error_message", "fetched_at", "landed_at",
     )
-    return _latest(keyed, cols).select(*cols)
+
+
+def snapshot_heads(fetches: DataFrame, as_of=None, heads: DataFrame | None = None) -> DataFrame:
+    """The snapshot without bodies: what redirects, gating and lookups need.
+
+    ``has_body`` replaces ``html`` so the shuffle carries one boolean
+    instead of the page. Pass ``heads`` (``fetch_heads`` of the same
+    fetches) to reuse an already narrowed table.
+    """
+    narrow = heads if heads is not None else fetch_heads(fetches)
+    return _latest(landed_by(narrow, as_of), HEAD_COLUMNS).select(*HEAD_COLUMNS)
 
 
 def _compose(first: DataFrame, then: DataFrame) -> DataFrame:

@@ -81,16 +81,18 @@ def _joined(parts: Column) -> Column:
 class CrawlRun:
     """All tables of one report run; every attribute is a lazy DataFrame."""
 
-    def __init__(self, roster: DataFrame, fetches: DataFrame, as_of=None, facts: DataFrame | None = None):
+    def __init__(self, roster: DataFrame, fetches: DataFrame, as_of=None, facts: DataFrame | None = None,
+                 fetch_heads: DataFrame | None = None):
         self.roster_raw = roster
         self.fetches = fetches
         self.as_of = as_of
         self._facts = facts
+        self._fetch_heads = fetch_heads
         self._cache: dict[str, DataFrame] = {}
 
     def with_roster(self, roster: DataFrame) -> "CrawlRun":
         """The same run over other roster rows, sharing snapshot, gate and parsed pages."""
-        other = CrawlRun(roster, self.fetches, as_of=self.as_of, facts=self.facts)
+        other = CrawlRun(roster, self.fetches, as_of=self.as_of, facts=self.facts, fetch_heads=self._fetch_heads)
         for name in ("heads", "redirects", "gate"):
             other._cache[name] = getattr(self, name)
         return other
@@ -112,7 +114,16 @@ class CrawlRun:
     # ---- responses -------------------------------------------------------
     @property
     def heads(self) -> DataFrame:
-        return self._memo("heads", lambda: fx.snapshot_heads(self.fetches, self.as_of), stage=True)
+        return self._memo(
+            "heads", lambda: fx.snapshot_heads(self.fetches, self.as_of, heads=self._fetch_heads), stage=True
+        )
+
+    @property
+    def fetch_heads(self) -> DataFrame:
+        """Every fetch row without its body, written once; shared by runs at other cutoffs."""
+        if self._fetch_heads is None:
+            self._fetch_heads = stage_table(fx.fetch_heads(self.fetches), "fetch_heads")
+        return self._fetch_heads
 
     @property
     def redirects(self) -> DataFrame:
