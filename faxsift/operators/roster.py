@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from faxsift.functions.patterns import WS_CLASS
 from faxsift.functions.urls import normalize_url

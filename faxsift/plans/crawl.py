@@ -34,7 +34,7 @@ from faxsift.functions.patterns import (
     SEPARATOR,
 )
 from faxsift.functions.text import first_of_each
-from faxsift.functions.urls import host_key, lookup_key, normalize_url, url_is_parseable
+from faxsift.functions.urls import lookup_key, normalize_url, url_is_parseable
 from faxsift.operators import fetches as fx
 from faxsift.operators import links as lk
 from faxsift.operators.pages import page_facts, parse_usable
