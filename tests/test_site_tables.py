@@ -111,3 +111,13 @@ def test_number_format_audit_adds_up(spark, small):
     assert sum(r.accepted for r in rows) == catalog.page_faxes(spark, small).count()
     for r in rows:
         assert set(r.shape) <= set("d()+-. ") and r.accepted <= r.ranked <= r.matches
+
+
+def test_classifier_beats_the_majority_class_on_held_out_checks(spark, small):
+    rows = catalog.fax_number_classifier(spark, small).filter("held_out").collect()
+    assert rows
+    truth = [r.kind == "fax" for r in rows]
+    acc = sum(r.predicted_fax == t for r, t in zip(rows, truth)) / len(rows)
+    majority = max(sum(truth), len(truth) - sum(truth)) / len(truth)
+    assert acc > majority
+    assert all(0.0 <= r.fax_probability <= 1.0 for r in rows)
