@@ -54,10 +54,11 @@ def phone_matches(collapsed: Column) -> Column:
     times per page however many numbers it holds.
     """
     numbers = F.regexp_extract_all(collapsed, F.lit(PHONE), 0)
-    gaps = F.split(collapsed, PHONE, -1)
-    pairs = F.arrays_zip(
-        F.slice(gaps, 1, F.greatest(F.size(gaps) - 1, F.lit(0))).alias("gap"),
-        numbers.alias("number"),
+    # The split has one more piece than there are matches; zipping pads the
+    # numbers with a null, and that last pair is dropped.
+    pairs = F.filter(
+        F.arrays_zip(F.split(collapsed, PHONE, -1).alias("gap"), numbers.alias("number")),
+        lambda p: p["number"].isNotNull(),
     )
     empty = F.array().cast("array<struct<match_pos:int,start:int,number:string,digits:string>>")
     return F.aggregate(
@@ -96,19 +97,24 @@ def first_of_each(sorted_arr: Column, key: str) -> Column:
     )
 
 
-def _window(collapsed: Column, start: Column, end: Column, radius: int) -> Column:
+def _window(collapsed: Column, start: Column, end: Column, radius: int, n_chars: Column | None = None) -> Column:
     lo = F.greatest(start - radius, F.lit(0))
-    hi = F.least(F.length(collapsed), end + radius)
+    hi = F.least(F.length(collapsed) if n_chars is None else n_chars, end + radius)
     return F.substring(collapsed, lo + 1, hi - lo)
 
 
-def scored_matches(collapsed: Column, matches: Column) -> Column:
-    """Add near, wide, context and score to every match of the text."""
+def scored_matches(collapsed: Column, matches: Column, n_chars: Column | None = None) -> Column:
+    """Add near, wide, context and score to every match of the text.
+
+    ``n_chars`` is the text's length in code points when already known as a
+    column; measuring it costs a pass over the text, so pages with many
+    numbers should not measure it once per number.
+    """
 
     def one(m: Column) -> Column:
         end = m["start"] + F.length(m["number"])
-        near = _window(collapsed, m["start"], end, NEAR_RADIUS)
-        wide = _window(collapsed, m["start"], end, WIDE_RADIUS)
+        near = _window(collapsed, m["start"], end, NEAR_RADIUS, n_chars)
+        wide = _window(collapsed, m["start"], end, WIDE_RADIUS, n_chars)
         return F.struct(
             m["match_pos"].alias("match_pos"),
             m["start"].alias("start"),

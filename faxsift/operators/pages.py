@@ -47,8 +47,13 @@ def with_matches(parsed: DataFrame) -> DataFrame:
     """Add collapsed text, the label flag and scored matches to parsed pages."""
     return (
         parsed.withColumn("collapsed", collapse_ws(F.col("text")))
+        .withColumn("n_chars", F.length("collapsed"))
         .withColumn("mentions_fax", has_label(F.col("collapsed")))
-        .withColumn("matches", scored_matches(F.col("collapsed"), phone_matches(F.col("collapsed"))))
+        .withColumn(
+            "matches",
+            scored_matches(F.col("collapsed"), phone_matches(F.col("collapsed")), F.col("n_chars")),
+        )
+        .drop("n_chars")
     )
 
 
