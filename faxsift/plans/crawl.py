@@ -37,6 +37,7 @@ from faxsift.functions.text import first_of_each
 from faxsift.functions.urls import lookup_key, normalize_url, url_is_parseable
 from faxsift.operators import fetches as fx
 from faxsift.operators import links as lk
+from faxsift.operators.joins import join_hot_aware
 from faxsift.operators.pages import page_facts, parse_usable
 from faxsift.session import stage_table
 
@@ -52,8 +53,12 @@ def shared_facts(fetches: DataFrame) -> DataFrame:
     return stage_table(page_facts(parse_usable(fetches)), "page_facts")
 
 
-def _gate_join(visits: DataFrame, gate: DataFrame, key: str = "lookup_key") -> DataFrame:
-    """Attach the gate to visits; keys with no snapshot row become errors."""
+def _gate_join(visits: DataFrame, gate: DataFrame, key: str = "lookup_key", hot_aware: bool = False) -> DataFrame:
+    """Attach the gate to visits; keys with no snapshot row become errors.
+
+    With ``hot_aware``, keys visited by many sites (a district host's root
+    pages) are joined by a bounded broadcast instead of one shuffle task.
+    """
     g = gate.select(
         F.col("lookup_key").alias("_g_key"),
         F.col("outcome").alias("_g_outcome"),
@@ -62,7 +67,8 @@ def _gate_join(visits: DataFrame, gate: DataFrame, key: str = "lookup_key") -> D
         F.col("final_fetch_id").alias("_g_fetch"),
         F.col("final_status").alias("_g_status"),
     )
-    j = visits.join(g, F.col(key) == F.col("_g_key"), "left")
+    cond = F.col(key) == F.col("_g_key")
+    j = join_hot_aware(visits, key, g, "_g_key", cond, "left") if hot_aware else visits.join(g, cond, "left")
     missing = F.col("_g_key").isNull() | ~F.col("_parseable")
     return j.select(
         *[c for c in visits.columns if c != "_parseable"],
@@ -233,10 +239,10 @@ class CrawlRun:
             sub = sub.withColumn("lookup_key", lookup_key(F.col("url"))).withColumn(
                 "_parseable", url_is_parseable(F.col("url"))
             )
-            sub = _gate_join(sub, self.gate).drop("lookup_key")
+            sub = _gate_join(sub, self.gate, hot_aware=True).drop("lookup_key")
             return home.unionByName(sub)
 
-        return self._memo("visits", build)
+        return self._memo("visits", build, stage=True)
 
     @property
     def visit_pages(self) -> DataFrame:
@@ -245,7 +251,8 @@ class CrawlRun:
         def build() -> DataFrame:
             f = self.facts.select(F.col("fetch_id").alias("_f_id"), "mentions_fax", "ranked", "hits")
             v = self.visits
-            j = v.join(f, (F.col("outcome") == "ok") & (F.col("final_fetch_id") == F.col("_f_id")), "left")
+            cond = (F.col("outcome") == "ok") & (F.col("final_fetch_id") == F.col("_f_id"))
+            j = join_hot_aware(v, "final_fetch_id", f, "_f_id", cond, "left")
             return j.drop("_f_id")
 
         return self._memo("visit_pages", build)
