@@ -281,8 +281,12 @@ class CrawlRun:
             titles = self.titles
             s = self.site_results.select("website", "faxes_joined", "found_on", "errors").join(
                 titles, "website", "left"
+            ).withColumnRenamed("website", "_s_website")
+            # One row per website on the site side; a website listed by many
+            # roster rows is joined by a bounded broadcast.
+            r = join_hot_aware(
+                self.roster, "website", s, "_s_website", F.col("website") == F.col("_s_website"), "left"
             )
-            r = self.roster.join(s, "website", "left")
             return r.select(
                 "roster_id",
                 "website",
