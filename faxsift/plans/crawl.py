@@ -16,8 +16,11 @@ Data flow::
     roster LEFT JOIN site rows -> report
 
 The only Python step is HTML parsing. Joins are on lookup_key, fetch_id and
-website; adaptive execution broadcasts whichever side turns out small and
-splits skewed partitions (a district host's shared probe pages).
+website; adaptive execution broadcasts whichever side turns out small. The
+joins that meet a district host's shared probe pages, or a website listed
+by many roster rows, send those few hot keys through a bounded broadcast
+(``operators.joins``). Tables read by several later steps are written once
+under the session's checkpoint folder (``session.stage_table``).
 """
 
 from __future__ import annotations
