@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution for runtime join choice,
 # partition coalescing and skew splitting; UTC so timestamps print alike
-# everywhere; Arrow for the Python parsing step.
+# everywhere; Arrow for the Python parsing step; RocksDB for streaming state
+# (the de-duplicating ingest keeps every fetch_id it has seen).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.driver.memory": "16g",
     "spark.sql.maxPlanStringLength": "100000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
