@@ -169,7 +169,9 @@ class CrawlRun:
         return self._memo(
             "roster",
             lambda: self.roster_raw.select(
-                "roster_id", "list_name", normalize_url(F.col("website")).alias("website")
+                "roster_id",
+                F.col("list_name") if "list_name" in self.roster_raw.columns else F.lit("").alias("list_name"),
+                normalize_url(F.col("website")).alias("website"),
             ),
         )
 
