@@ -20,6 +20,7 @@ def test_positions_are_dense_and_ordered(spark):
 
 
 def test_report_csv_round_trip_keeps_odd_strings(spark):
+    # Made-up report rows for the test, with commas, quotes, spaces and a line break.
     rows = [
         (3, "http://a/", 'Title, "quoted"', "Not found", "", "Homepage error: X: y"),
         (1, "http://b/", "  spaced  ", "360-555-0100; 360-555-0101", "http://b/", ""),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from faxsift.operators import fetches as fx
 
+# Every fetch row in these tests is made up for the test (example hosts, invented bodies).
 SCHEMA = (
     "fetch_id bigint, crawl_id int, url string, status int, content_type string, location string, "
     "html string, error_class string, error_message string, fetched_at timestamp, landed_at timestamp"

@@ -8,7 +8,7 @@ from faxsift.operators.joins import hot_keys, join_hot_aware
 
 
 def test_hot_aware_join_equals_plain_join(spark):
-    # Key 1 holds half of the probe rows, key None some more, the rest are spread.
+    # Made-up rows for the test. Key 1 holds half of the probe rows, key None some more, the rest are spread.
     probe_rows = [(i, 1) for i in range(500)] + [(500 + i, None) for i in range(20)] + [(1000 + i, i % 300) for i in range(480)]
     probe = spark.createDataFrame(probe_rows, "pid long, k long")
     build = spark.createDataFrame([(k, f"v{k}") for k in range(0, 250)], "bk long, v string")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from faxsift.functions.markup import parse_html
 
 
+# The markup below is made up for the test.
+
+
 def test_text_pieces_skip_script_style_template_and_comments():
     html = (
         "<html><head><title>T</title><style>p{}</style><script>var a='</p> fax';</script></head>"

@@ -14,6 +14,8 @@ from faxsift.functions.text import (
 )
 
 
+# All text and phone numbers here are made up for the test (555 numbers).
+
 # 44 characters, so a number right after it has its near window start at
 # the "fax" inside "Fairfax".
 CUT_FAIRFAX = "Fairfax " + "y" * 35 + " "

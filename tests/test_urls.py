@@ -17,6 +17,9 @@ from faxsift.functions.urls import (
 )
 
 
+# URLs here are made up for the test (example hosts).
+
+
 def _map(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     return [r.r for r in df.select(expr(F.col("v")).alias("r")).collect()]
