@@ -121,3 +121,29 @@ def test_classifier_beats_the_majority_class_on_held_out_checks(spark, small):
     majority = max(sum(truth), len(truth) - sum(truth)) / len(truth)
     assert acc > majority
     assert all(0.0 <= r.fax_probability <= 1.0 for r in rows)
+
+
+def test_approximate_counts_stay_within_five_percent(spark, small):
+    from collections import defaultdict
+
+    from faxsift.functions.urls import host_key
+    from pyspark.sql import functions as F
+
+    run = catalog.crawl_run(spark, small)
+    pages = run.page_facts.join(run.heads.select("fetch_id", "url"), "fetch_id")
+    exact = defaultdict(set)
+    for r in pages.select(host_key(F.col("url")).alias("h"), F.explode("ranked.digits").alias("d")).collect():
+        exact[r.h].add(r.d)
+    got = {r.host_key: r.approx_numbers for r in catalog.approx_numbers_per_host(spark, small).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[h] - len(exact[h])) <= 0.05 * len(exact[h]) for h in exact)
+    sizes = {r.crawl_id: r for r in catalog.body_size_quantiles(spark, small).collect()}
+    lengths = defaultdict(list)
+    for r in catalog.fetch_dedup(spark, small).filter("html IS NOT NULL").select("crawl_id", F.length("html").alias("n")).collect():
+        lengths[r.crawl_id].append(r.n)
+    for c, ns in lengths.items():
+        ns.sort()
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            want = next(v for i, v in enumerate(ns, 1) if i >= q * len(ns))
+            assert abs(getattr(sizes[c], col) - want) <= 0.05 * want
+        assert sizes[c].max_len == ns[-1] and sizes[c].bodies == len(ns)
