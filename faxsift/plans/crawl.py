@@ -197,8 +197,10 @@ class CrawlRun:
 
         def build() -> DataFrame:
             ok = self.sites.filter(F.col("outcome") == "ok").select("website", "final_fetch_id")
-            f = self.facts.select(F.col("fetch_id").alias("final_fetch_id"), "title", "links")
-            j = ok.join(f, "final_fetch_id", "inner")
+            f = self.facts.select(F.col("fetch_id").alias("_f_id"), "title", "links")
+            # Many start URLs can redirect to one district homepage.
+            cond = F.col("final_fetch_id") == F.col("_f_id")
+            j = join_hot_aware(ok, "final_fetch_id", f, "_f_id", cond, "inner")
             return j.select(
                 "website", "final_fetch_id", "title",
                 lk.annotate_links(F.col("links"), F.col("website")).alias("anchors"),
@@ -209,13 +211,7 @@ class CrawlRun:
     @property
     def titles(self) -> DataFrame:
         """Title of every ok homepage."""
-
-        def build() -> DataFrame:
-            ok = self.sites.filter(F.col("outcome") == "ok").select("website", "final_fetch_id")
-            f = self.facts.select(F.col("fetch_id").alias("final_fetch_id"), "title")
-            return ok.join(f, "final_fetch_id", "inner").select("website", "title")
-
-        return self._memo("titles", build)
+        return self._memo("titles", lambda: self.homepages.select("website", "title"))
 
     @property
     def frontiers(self) -> DataFrame:
