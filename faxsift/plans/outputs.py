@@ -293,12 +293,20 @@ def run_summary(report: DataFrame) -> DataFrame:
     return report.agg(*summary_counts(report))
 
 
-def running_counts(report: DataFrame, interval: int = CHECKPOINT_INTERVAL) -> DataFrame:
+# Checkpoint blocks are summed in groups of this many, so no running sum
+# ever spans more than one group's blocks or the (few) group totals.
+BLOCK_GROUP = 4096
+
+
+def running_counts(report: DataFrame, interval: int = CHECKPOINT_INTERVAL, group: int = BLOCK_GROUP) -> DataFrame:
     """Cumulative counts at every ``interval``-th roster row and at the last.
 
     Positions come from a distributed dense ranking by roster_id. Rows are
-    then summed per block of ``interval`` consecutive positions; only those
-    block totals (one per checkpoint) meet in a running sum.
+    summed per block of ``interval`` consecutive positions (one block per
+    checkpoint). Running sums over the blocks are two-level: within groups
+    of ``group`` blocks, each group in its own task, plus the running
+    total of the groups before it, taken from the small table of group
+    totals.
     """
     found = (F.col("fax_numbers") != NOT_FOUND).cast("long")
     errs = (F.col("errors") != "").cast("long")
@@ -306,15 +314,27 @@ def running_counts(report: DataFrame, interval: int = CHECKPOINT_INTERVAL) -> Da
     ranked = with_position(flags, [F.col("roster_id")], "i")
     blocks = ranked.groupBy(((F.col("i") - 1) / interval).cast("long").alias("b")).agg(
         F.max("i").alias("checkpoint"), F.count(F.lit(1)).alias("n"), F.sum("f").alias("f"), F.sum("e").alias("e")
-    )
-    # One row per checkpoint: a running sum over them in one task is cheap.
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return blocks.select(
+    ).withColumn("g", F.floor(F.col("b") / group))
+    inside = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocks.select(
+        "g", "checkpoint",
+        F.sum("n").over(inside).alias("n"), F.sum("f").over(inside).alias("f"), F.sum("e").over(inside).alias("e"),
+    )
+    groups = blocks.groupBy("g").agg(F.sum("n").alias("gn"), F.sum("f").alias("gf"), F.sum("e").alias("ge"))
+    # One row per group of blocks: a running sum over them in one task is cheap.
+    before = Window.orderBy("g").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = groups.select(
+        "g", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"o{c[1]}") for c in ("gn", "gf", "ge")]
+    )
+    j = local.join(offsets, "g")
+    total = F.col("n") + F.col("on")
+    found_total = F.col("f") + F.col("of")
+    return j.select(
         F.col("checkpoint").cast("long").alias("checkpoint"),
-        F.sum("n").over(w).cast("long").alias("total"),
-        F.sum("f").over(w).cast("long").alias("found"),
-        (F.sum("n").over(w) - F.sum("f").over(w)).cast("long").alias("not_found"),
-        F.sum("e").over(w).cast("long").alias("with_errors"),
+        total.cast("long").alias("total"),
+        found_total.cast("long").alias("found"),
+        (total - found_total).cast("long").alias("not_found"),
+        (F.col("e") + F.col("oe")).cast("long").alias("with_errors"),
     )
 
 

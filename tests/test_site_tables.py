@@ -147,3 +147,19 @@ def test_approximate_counts_stay_within_five_percent(spark, small):
             want = next(v for i, v in enumerate(ns, 1) if i >= q * len(ns))
             assert abs(getattr(sizes[c], col) - want) <= 0.05 * want
         assert sizes[c].max_len == ns[-1] and sizes[c].bodies == len(ns)
+
+
+def test_running_counts_across_block_groups(spark):
+    from faxsift.plans.outputs import running_counts
+
+    # Made-up report rows for the test: roster ids with gaps, every third found, every fifth with errors.
+    rows = [(i * 3 + 7, "Not found" if i % 3 else "1", "" if i % 5 else "x") for i in range(1003)]
+    report = spark.createDataFrame(rows, "roster_id long, fax_numbers string, errors string").repartition(5)
+    got = sorted(tuple(r) for r in running_counts(report, interval=10, group=3).collect())
+    want, found, errs = [], 0, 0
+    for i, (_, fax, err) in enumerate(sorted(rows), 1):
+        found += fax != "Not found"
+        errs += err != ""
+        if i % 10 == 0 or i == len(rows):
+            want.append((i, i, found, i - found, errs))
+    assert got == want
