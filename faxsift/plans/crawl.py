@@ -306,13 +306,22 @@ class CrawlRun:
         return self.roster.select(*roster_cols, "website").join(site_table, "website", "inner")
 
 
+def homepage_message(outcome: Column, error_class: Column, error_message: Column) -> Column:
+    """The message a failed homepage gives; null for an ok homepage.
+
+    A missing message prints as 'None', as the original report's text did.
+    """
+    return (
+        F.when(outcome == "error",
+               F.concat(F.lit("Homepage error: "), error_class, F.lit(": "), F.coalesce(error_message, F.lit("None"))))
+        .when(outcome == "skipped", F.lit(HOMEPAGE_SKIPPED))
+    )
+
+
 def _message(v: Column) -> Column:
     return (
-        F.when((v["page_rank"] == 0) & (v["outcome"] == "error"),
-               F.concat(F.lit("Homepage error: "), v["error_class"], F.lit(": "), F.coalesce(v["error_message"], F.lit("None"))))
-        .when((v["page_rank"] == 0) & (v["outcome"] == "skipped"), F.lit(HOMEPAGE_SKIPPED))
-        .when((v["page_rank"] > 0) & (v["outcome"] == "error"),
-              F.concat(F.lit("Error fetching "), v["url"], F.lit(": "), v["error_class"]))
+        F.when(v["page_rank"] == 0, homepage_message(v["outcome"], v["error_class"], v["error_message"]))
+        .when(v["outcome"] == "error", F.concat(F.lit("Error fetching "), v["url"], F.lit(": "), v["error_class"]))
     )
 
 

@@ -11,12 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from faxsift.functions.patterns import ACCEPT_SCORE, CHECKPOINT_INTERVAL, NOT_FOUND, PROBE_PATHS
+from faxsift.functions.patterns import (
+    ACCEPT_SCORE,
+    CHECKPOINT_INTERVAL,
+    EMPTY_URL,
+    HOMEPAGE_SKIPPED,
+    NOT_FOUND,
+    NOT_IN_SNAPSHOT,
+    PROBE_PATHS,
+    SEPARATOR,
+)
 from faxsift.functions.urls import host_key, lookup_key, normalize_url, url_is_parseable
 from faxsift.operators import links as lk
 from faxsift.operators.ordering import with_position
 from faxsift.operators.pages import parse_usable, with_matches
-from faxsift.plans.crawl import CrawlRun
+from faxsift.operators.joins import join_hot_aware
+from faxsift.plans.crawl import CrawlRun, homepage_message
 
 # ---------------------------------------------------------------- pages
 
@@ -213,7 +223,7 @@ def site_errors(run: CrawlRun) -> DataFrame:
         "roster_id", (F.col("p") + 1).cast("int").alias("error_pos"), "message"
     )
     empty = run.roster.filter(F.col("website") == "").select(
-        "roster_id", F.lit(1).alias("error_pos"), F.lit("Empty URL").alias("message")
+        "roster_id", F.lit(1).alias("error_pos"), F.lit(EMPTY_URL).alias("message")
     )
     return per_site.unionByName(empty)
 
@@ -256,17 +266,15 @@ def site_fax_report(run: CrawlRun) -> DataFrame:
 
 def homepage_fax_report(run: CrawlRun) -> DataFrame:
     """The report with an empty frontier: only homepages are visited."""
-    f = run.facts.select(F.col("fetch_id").alias("final_fetch_id"), "title", "hits")
-    s = run.sites.join(f, (F.col("outcome") == "ok") & (run.sites["final_fetch_id"] == f["final_fetch_id"]), "left")
+    f = run.facts.select(F.col("fetch_id").alias("_f_id"), "title", "hits")
+    cond = (F.col("outcome") == "ok") & (F.col("final_fetch_id") == F.col("_f_id"))
+    s = join_hot_aware(run.sites, "final_fetch_id", f, "_f_id", cond, "left")
     numbers = F.transform(F.coalesce(F.col("hits"), F.array()), lambda h: h["number"])
     site_rows = s.select(
         "website",
         F.when(F.col("outcome") == "ok", F.coalesce("title", F.lit(""))).otherwise(F.lit("")).alias("site_title"),
-        F.when(F.size(numbers) > 0, F.array_join(numbers, "; ")).alias("faxes_joined"),
-        F.when((F.col("outcome") == "error"),
-               F.concat(F.lit("Homepage error: "), F.col("error_class"), F.lit(": "), F.coalesce("error_message", F.lit("None"))))
-        .when(F.col("outcome") == "skipped", F.lit("Non-HTML or empty content at homepage"))
-        .alias("err"),
+        F.when(F.size(numbers) > 0, F.array_join(numbers, SEPARATOR)).alias("faxes_joined"),
+        homepage_message(F.col("outcome"), F.col("error_class"), F.col("error_message")).alias("err"),
     )
     r = run.roster.join(site_rows, "website", "left")
     return r.select(
@@ -275,7 +283,7 @@ def homepage_fax_report(run: CrawlRun) -> DataFrame:
         F.coalesce("site_title", F.lit("")).alias("site_title"),
         F.coalesce("faxes_joined", F.lit(NOT_FOUND)).alias("fax_numbers"),
         F.when(F.col("faxes_joined").isNotNull(), F.col("website")).otherwise(F.lit("")).alias("found_on"),
-        F.when(F.col("website") == "", F.lit("Empty URL")).otherwise(F.coalesce("err", F.lit(""))).alias("errors"),
+        F.when(F.col("website") == "", F.lit(EMPTY_URL)).otherwise(F.coalesce("err", F.lit(""))).alias("errors"),
     )
 
 
@@ -349,8 +357,8 @@ def error_breakdown(run: CrawlRun) -> DataFrame:
     e = site_errors(run)
     m = F.col("message")
     kind = (
-        F.when(m == "Empty URL", "empty_url")
-        .when(m == "Non-HTML or empty content at homepage", "homepage_skipped")
+        F.when(m == EMPTY_URL, "empty_url")
+        .when(m == HOMEPAGE_SKIPPED, "homepage_skipped")
         .when(m.startswith("Homepage error: "), "homepage_error")
         .otherwise("subpage_error")
     )
@@ -368,7 +376,7 @@ def error_breakdown(run: CrawlRun) -> DataFrame:
 
 
 def snapshot_gaps(run: CrawlRun) -> DataFrame:
-    v = site_visits(run).filter(F.col("error_class") == "NotInSnapshot")
+    v = site_visits(run).filter(F.col("error_class") == NOT_IN_SNAPSHOT)
 
     return v.groupBy(lookup_key(F.col("url")).alias("lookup_key")).agg(
         F.count_distinct("roster_id").alias("needed_by"), F.min("page_rank").cast("int").alias("first_rank")
@@ -381,7 +389,7 @@ def refetch_queue(run: CrawlRun) -> DataFrame:
     g = run.gate.select(F.col("lookup_key").alias("lookup_key"), F.col("final_status").alias("st"))
     v = v.join(g, "lookup_key", "left")
     reason = (
-        F.when(F.col("error_class") == "NotInSnapshot", "missing")
+        F.when(F.col("error_class") == NOT_IN_SNAPSHOT, "missing")
         .when(F.col("error_class").isin("HTTPError", "TooManyRedirects"),
               F.when((F.col("error_class") == "HTTPError") & F.col("st").between(500, 599), "server"))
         .when(F.col("error_class").isNotNull(), "transport")

@@ -212,3 +212,27 @@ def report(roster, fetches):
             )
         visits[r["roster_id"]] = [(rank, url, o, c, m) for rank, url, o, c, m, _ in vs]
     return out, visits
+
+
+def homepage_report(roster, fetches):
+    """{roster_id: (website, site_title, fax_numbers, found_on, errors)} from homepages only."""
+    snap = snapshot(fetches)
+    out = {}
+    for r in roster:
+        website = normalize(r["website"])
+        if website == "":
+            out[r["roster_id"]] = (website, "", "Not found", "", "Empty URL")
+            continue
+        if parseable(website):
+            outcome, cls, msg, row = gate(snap, lookup_key(website))
+        else:
+            outcome, cls, msg, row = "error", "NotInSnapshot", "no stored response", None
+        if outcome == "error":
+            out[r["roster_id"]] = (website, "", "Not found", "", f"Homepage error: {cls}: {msg}")
+        elif outcome == "skipped":
+            out[r["roster_id"]] = (website, "", "Not found", "", "Non-HTML or empty content at homepage")
+        else:
+            title, _, _, hits = page(row["html"])
+            numbers = "; ".join(h["number"] for h in hits)
+            out[r["roster_id"]] = (website, title, numbers or "Not found", website if numbers else "", "")
+    return out

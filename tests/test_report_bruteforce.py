@@ -48,3 +48,11 @@ def test_homepage_numbers_appear_in_full_report(spark, tiny):
     for k, v in home.items():
         if v != "Not found":
             assert set(v.split("; ")) <= set(full[k].split("; "))
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_homepage_fax_report(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = bruteforce.homepage_report(_rows(spark, folder, "site_roster"), _rows(spark, folder, "crawl_fetches"))
+    got = {r.roster_id: tuple(r)[1:] for r in catalog.homepage_fax_report(spark, folder).collect()}
+    assert got == want
