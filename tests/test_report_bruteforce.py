@@ -56,3 +56,38 @@ def test_homepage_fax_report(spark, request, which):
     want = bruteforce.homepage_report(_rows(spark, folder, "site_roster"), _rows(spark, folder, "crawl_fetches"))
     got = {r.roster_id: tuple(r)[1:] for r in catalog.homepage_fax_report(spark, folder).collect()}
     assert got == want
+
+
+def _snapshot_pages(spark, folder):
+    """fetch_id -> body of every snapshot row that is ok for its own key and does not redirect."""
+    snap = bruteforce.snapshot(_rows(spark, folder, "crawl_fetches"))
+    pages = {}
+    for key, row in snap.items():
+        outcome, _, _, final = bruteforce.gate(snap, key)
+        if outcome == "ok" and final["fetch_id"] == row["fetch_id"]:
+            pages[row["fetch_id"]] = row
+    return pages
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_page_tables(spark, request, which):
+    folder = request.getfixturevalue(which)
+    pages = _snapshot_pages(spark, folder)
+    facts = {fid: bruteforce.page(row["html"]) for fid, row in pages.items()}
+    titles = {r.fetch_id: r.title for r in catalog.page_title(spark, folder).collect()}
+    assert titles == {fid: f[0] for fid, f in facts.items()}
+    ranked = {}
+    for r in catalog.page_number_rank(spark, folder).collect():
+        ranked.setdefault(r.fetch_id, []).append((r.hit_rank, r.number, r.digits, r.score, r.context))
+    want = {fid: [(i, h["number"], h["digits"], h["score"], h["context"]) for i, h in enumerate(f[2], 1)]
+            for fid, f in facts.items() if f[2]}
+    assert {k: sorted(v) for k, v in ranked.items()} == want
+    hits = {}
+    for r in catalog.page_faxes(spark, folder).collect():
+        hits.setdefault(r.fetch_id, []).append((r.hit_rank, r.number, r.score))
+    want = {fid: [(i, h["number"], h["score"]) for i, h in enumerate(f[3], 1)] for fid, f in facts.items() if f[3]}
+    assert {k: sorted(v) for k, v in hits.items()} == want
+    flags = {r.fetch_id: r.mentions_fax for r in catalog.page_label_flag(spark, folder).collect()}
+    assert flags == {fid: bool(bruteforce.LABEL.search(bruteforce.WS.sub(" ", bruteforce.parse_html(p["html"])[0])))
+                     for fid, p in pages.items()}
+    assert any(flags.values()) and not all(flags.values())
