@@ -236,3 +236,42 @@ def homepage_report(roster, fetches):
             numbers = "; ".join(h["number"] for h in hits)
             out[r["roster_id"]] = (website, title, numbers or "Not found", website if numbers else "", "")
     return out
+
+
+def site_numbers(roster, fetches):
+    """Per roster row with an ok homepage: its fax list and its contact numbers.
+
+    Faxes: [(number, digits, score, context, url)] first visit winning.
+    Contacts: {digits: (number, score, context, page_rank, url, accepted)}
+    where accepted means some visited page accepted the number.
+    """
+    snap = snapshot(fetches)
+    pages = {}
+    result = {}
+    for r in roster:
+        website = normalize(r["website"])
+        if website == "" or not parseable(website):
+            continue
+        outcome, _, _, row = gate(snap, lookup_key(website))
+        if outcome != "ok":
+            continue
+        if row["fetch_id"] not in pages:
+            pages[row["fetch_id"]] = page(row["html"])
+        visits = [(0, website, row)]
+        for rank, url in enumerate(frontier(website, pages[row["fetch_id"]][1]), 1):
+            o, _, _, rw = gate(snap, lookup_key(url)) if parseable(url) else ("error", None, None, None)
+            if o == "ok":
+                visits.append((rank, url, rw))
+        faxes, contacts, accepted = [], {}, set()
+        for rank, url, rw in visits:
+            if rw["fetch_id"] not in pages:
+                pages[rw["fetch_id"]] = page(rw["html"])
+            _, _, ranked, hits = pages[rw["fetch_id"]]
+            for h in hits:
+                accepted.add(h["digits"])
+                if all(f[1] != h["digits"] for f in faxes):
+                    faxes.append((h["number"], h["digits"], h["score"], h["context"], url))
+            for h in ranked:
+                contacts.setdefault(h["digits"], (h["number"], h["score"], h["context"], rank, url))
+        result[r["roster_id"]] = (faxes, {d: c + (d in accepted,) for d, c in contacts.items()})
+    return result

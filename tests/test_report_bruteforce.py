@@ -91,3 +91,18 @@ def test_page_tables(spark, request, which):
     assert flags == {fid: bool(bruteforce.LABEL.search(bruteforce.WS.sub(" ", bruteforce.parse_html(p["html"])[0])))
                      for fid, p in pages.items()}
     assert any(flags.values()) and not all(flags.values())
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_site_faxes_and_contact_numbers(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = bruteforce.site_numbers(_rows(spark, folder, "site_roster"), _rows(spark, folder, "crawl_fetches"))
+    faxes = {}
+    for r in catalog.site_faxes(spark, folder).collect():
+        faxes.setdefault(r.roster_id, []).append((r.fax_pos, (r.number, r.digits, r.score, r.context, r.url)))
+    got = {k: [f for _, f in sorted(v)] for k, v in faxes.items()}
+    assert got == {k: v[0] for k, v in want.items() if v[0]}
+    contacts = {}
+    for r in catalog.site_contact_numbers(spark, folder).collect():
+        contacts.setdefault(r.roster_id, {})[r.digits] = (r.number, r.score, r.context, r.page_rank, r.url, r.accepted)
+    assert contacts == {k: v[1] for k, v in want.items() if v[1]}
