@@ -106,3 +106,45 @@ def test_site_faxes_and_contact_numbers(spark, request, which):
     for r in catalog.site_contact_numbers(spark, folder).collect():
         contacts.setdefault(r.roster_id, {})[r.digits] = (r.number, r.score, r.context, r.page_rank, r.url, r.accepted)
     assert contacts == {k: v[1] for k, v in want.items() if v[1]}
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_link_tables(spark, request, which):
+    folder = request.getfixturevalue(which)
+    roster = _rows(spark, folder, "site_roster")
+    snap = bruteforce.snapshot(_rows(spark, folder, "crawl_fetches"))
+    scheme, resolved, same, keyword, cands = set(), set(), set(), set(), set()
+    for r in roster:
+        website = bruteforce.normalize(r["website"])
+        if not website or not bruteforce.parseable(website):
+            continue
+        outcome, _, _, row = bruteforce.gate(snap, bruteforce.lookup_key(website))
+        if outcome != "ok":
+            continue
+        links = bruteforce.page(row["html"])[1]
+        picked = []
+        for pos, link in enumerate(links):
+            href, text = link["href"], link["anchor_text"]
+            if href == "" or href.startswith(("mailto:", "tel:", "javascript:")):
+                continue
+            scheme.add((r["roster_id"], pos, href, text))
+            if not bruteforce.parseable(href):
+                continue
+            url = bruteforce.urljoin(website, href)
+            if not bruteforce.parseable(url):
+                continue
+            resolved.add((r["roster_id"], pos, href, text, url))
+            if bruteforce.host_key(url) != bruteforce.host_key(website):
+                continue
+            same.add((r["roster_id"], pos, href, text, url))
+            if bruteforce.KEYWORD.search(href) or bruteforce.KEYWORD.search(text):
+                keyword.add((r["roster_id"], pos, href, text, url))
+                if url not in picked:
+                    picked.append(url)
+        cands |= {(r["roster_id"], i, u) for i, u in enumerate(picked[:6], 1)}
+    assert {tuple(x) for x in catalog.link_scheme_filter(spark, folder).collect()} == scheme
+    assert {tuple(x) for x in catalog.link_resolve(spark, folder).collect()} == resolved
+    assert {tuple(x) for x in catalog.same_site_filter(spark, folder).collect()} == same
+    assert {tuple(x) for x in catalog.keyword_link_filter(spark, folder).collect()} == keyword
+    assert {tuple(x) for x in catalog.candidate_links(spark, folder).collect()} == cands
+    assert scheme and resolved and same and keyword and cands
