@@ -148,3 +148,20 @@ def test_link_tables(spark, request, which):
     assert {tuple(x) for x in catalog.keyword_link_filter(spark, folder).collect()} == keyword
     assert {tuple(x) for x in catalog.candidate_links(spark, folder).collect()} == cands
     assert scheme and resolved and same and keyword and cands
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_redirects_and_gate(spark, request, which):
+    folder = request.getfixturevalue(which)
+    snap = bruteforce.snapshot(_rows(spark, folder, "crawl_fetches"))
+    want_r, want_g = {}, {}
+    for key in snap:
+        final_key, hops, outcome, row = bruteforce.resolve(snap, key)
+        want_r[key] = (final_key, hops, outcome, row["fetch_id"] if outcome == "final" else None)
+        o, c, m, _ = bruteforce.gate(snap, key)
+        want_g[key] = (o, c, m)
+    got_r = {r.lookup_key: tuple(r)[1:] for r in catalog.redirect_resolve(spark, folder).collect()}
+    got_g = {r.lookup_key: tuple(r)[1:] for r in catalog.response_gate(spark, folder).collect()}
+    assert got_r == want_r
+    assert got_g == want_g
+    assert {v[2] for v in want_r.values()} >= {"final", "missing", "too_many"}
