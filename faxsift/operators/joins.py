@@ -4,10 +4,12 @@ Every school under a district host visits the same root-path pages, so a
 handful of lookup keys (and their fetch ids) can carry a large share of all
 visits. A shuffle join sends each of those keys to one task. Here the keys
 holding more than ``share`` of the probe side's rows are found first: there
-are at most ``1 / share`` of them, so they and the matching rows of the
-(key-unique) build side form a table of bounded size that is broadcast to
-the hot rows wherever they are. All other rows take an ordinary shuffle
-join. The two parts are disjoint and together give exactly the plain join.
+are at most ``1 / share`` of them, so the list is small by construction and
+is brought to the driver. The matching rows of the (key-unique) build side
+are then at most that many and are broadcast to the hot probe rows wherever
+they are; all other rows take an ordinary shuffle join. The two parts are
+disjoint and together give exactly the plain join. With no hot key the plain
+join is used as it is.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Non-null values of ``key`` on more than ``share`` of the rows (at most ``1 / share`` rows)."""
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Non-null values of ``key`` on more than ``share`` of the rows (at most ``1 / share`` values)."""
     total = df.count()
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.filter(F.col("_rows") > F.lit(share * total)).select(key)
+    limit = int(1 / share) + 1
+    return [r[0] for r in counts.filter(F.col("_rows") > F.lit(share * total)).select(key).limit(limit).collect()]
 
 
 def join_hot_aware(probe: DataFrame, probe_key: str, build: DataFrame, build_key: str,
@@ -33,10 +36,11 @@ def join_hot_aware(probe: DataFrame, probe_key: str, build: DataFrame, build_key
     must include ``probe[probe_key] == build[build_key]``. ``how`` is
     'inner' or 'left'.
     """
-    hot = F.broadcast(hot_keys(probe, probe_key, share).withColumnRenamed(probe_key, "_hot_key"))
-    hot_build = build.join(hot, F.col(build_key) == F.col("_hot_key"), "left_semi")
-    probe_hot = probe.join(hot, F.col(probe_key) == F.col("_hot_key"), "left_semi")
-    probe_cold = probe.join(hot, F.col(probe_key) == F.col("_hot_key"), "left_anti")
-    hot_part = probe_hot.join(F.broadcast(hot_build), condition, how)
-    cold_part = probe_cold.join(build, condition, how)
+    hot = hot_keys(probe, probe_key, share)
+    if not hot:
+        return probe.join(build, condition, how)
+    is_hot = F.col(probe_key).isin(hot)
+    hot_build = build.filter(F.col(build_key).isin(hot))
+    hot_part = probe.filter(is_hot).join(F.broadcast(hot_build), condition, how)
+    cold_part = probe.filter(~F.coalesce(is_hot, F.lit(False))).join(build, condition, how)
     return hot_part.unionByName(cold_part)

@@ -12,7 +12,7 @@ def test_hot_aware_join_equals_plain_join(spark):
     probe_rows = [(i, 1) for i in range(500)] + [(500 + i, None) for i in range(20)] + [(1000 + i, i % 300) for i in range(480)]
     probe = spark.createDataFrame(probe_rows, "pid long, k long")
     build = spark.createDataFrame([(k, f"v{k}") for k in range(0, 250)], "bk long, v string")
-    assert sorted(r.k for r in hot_keys(probe, "k").collect()) == [1]
+    assert sorted(hot_keys(probe, "k")) == [1]
     for how in ("left", "inner"):
         cond = F.col("k") == F.col("bk")
         want = sorted(tuple(r) for r in probe.join(build, cond, how).collect())
