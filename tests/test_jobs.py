@@ -39,3 +39,13 @@ def test_command_line_jobs(spark, tiny):
     assert _set(spark.read.parquet(f"{out}/gaps")) == _set(catalog.snapshot_gaps(spark, tiny))
     main(["snapshot", "--fetches", fetches, "--out", f"{out}/snap"])
     assert spark.read.parquet(f"{out}/snap").count() == catalog.fetch_snapshot(spark, tiny).count()
+
+
+def test_read_roster_from_csv_numbers_rows_in_file_order(spark):
+    folder = tempfile.mkdtemp(prefix="roster-csv-", dir="/tmp")
+    path = os.path.join(folder, "list.csv")
+    # Made-up roster lines for the test.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("WEBSITE,ORG\nhttp://a.example,A\n\n b.example ,B\n,C\n")
+    rows = [tuple(r) for r in jobs.read_roster(spark, path, "WEBSITE").orderBy("roster_id").collect()]
+    assert rows == [(1, "http://a.example", ""), (2, " b.example ", ""), (3, None, "")]
