@@ -50,3 +50,10 @@ def test_roster_csv_load(spark):
     ]
     with pytest.raises(ValueError, match="ORG"):
         load_roster_csv(spark, folder, column="website")
+
+
+def test_report_export_round_trip_on_stored_tables(spark, odd):
+    from faxsift.plans import catalog
+
+    back = sorted(tuple(r) for r in catalog.report_csv_export(spark, odd).collect())
+    assert back == sorted(tuple(r) for r in catalog.site_fax_report(spark, odd).collect())
