@@ -5,10 +5,25 @@ Every function takes (spark, folder) and works on the whole table it names.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faxsift.llm import decontamination, exact_dedup, language_id, packing, simhash
+from faxsift.llm import (
+    article_text,
+    decontamination,
+    exact_dedup,
+    language_id,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from faxsift.session import shared_dir
 from faxsift.sources.tables import read_table
 
 
@@ -52,3 +67,37 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_overlap(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window_words=10
     )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return article_text.extract_articles(read_table(spark, folder, "pages"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Weak quality label and learned quality score of every document."""
+    return quality.score_quality(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").filter(~held_out())
+    score = toxicity.toxicity_column(spark, F.col("text"), toxicity.learn_toxicity(docs, labels))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unigram token count of every document."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), token_counts.default_pieces())
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents, read the files back, and say where each document lies."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    path = f"{shared_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_json, end_id=1)
+    return token_files.describe_token_files(spark, path)
