@@ -1,9 +1,9 @@
 """Text quality from weak labels: heuristic labellers, an accuracy model, a linear scorer.
 
-1. Eight simple labellers look at every text and vote good, bad or nothing.
+1. Nine simple labellers look at every text and vote good, bad or nothing.
 2. Expectation-maximisation estimates from their agreements how often each is
    right. It needs only how often every combination of votes occurs, at most
-   3**8 rows for a corpus of any size, counted by Spark.
+   3**9 rows for a corpus of any size, counted by Spark.
 3. The posterior of a text's votes is its weak label. A linear scorer over hashed
    n-grams of character shapes learns these labels, so it also judges texts on
    which the labellers are silent or disagree.
@@ -25,6 +25,7 @@ from faxsift.llm.ngrams import hashed_ngrams, text_blocks
 PROSE_MARKS = b".,;:!?'\"()-"
 SYMBOLS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c not in PROSE_MARKS)
 UPPER = bytes(range(65, 91))
+DOUBLED = (b"!!", b"??", b"$$", b"**", b"##", b"%%", b"&&", b"||", b"==", b" | ", b" * ")
 LETTERS = UPPER + bytes(range(97, 123))
 
 
@@ -49,39 +50,49 @@ def measures(text: str) -> list[tuple[float, float, float]]:
         (without(UPPER) / letters, 0.1, 0.3),
         (sum(line.rstrip()[-1:] in b".!?:\"'" for line in lines) / n_lines, 0.8, 0.3),
         (n / n_lines, 8.0, 4.0),
-        (sum(data.count(mark) for mark in (b"!!", b"??", b"$$", b"**", b"##")) / n, 0.01, 0.1),
+        (sum(data.count(mark) for mark in DOUBLED) / n, 0.01, 0.1),
         (1 - len(set(lines)) / n_lines, 0.05, 0.3),
         (float(n), 50.0, 10.0),
+        # Distinct words against the square root of all, which changes little with length.
+        (len(set(words)) / n ** 0.5, 4.0, 2.5),
     ]
 
 
 # One name per measure, in their order.
-LABELLERS = ("symbols", "repeated_words", "capitals", "line_ends", "line_words", "doubled_marks", "repeated_lines", "length")
+LABELLERS = ("symbols", "repeated_words", "capitals", "line_ends", "line_words", "doubled_marks", "repeated_lines", "length",
+             "variety")
 
 
 def votes_of(text: str | None) -> list[int]:
-    """Each labeller's vote: 1 good, -1 bad, 0 none. A text without words gets only bad length."""
+    """Each labeller's vote: 1 good, -1 bad, 0 none. A text without words is bad for its length only."""
     if not text or not text.strip():
-        return [0] * (len(LABELLERS) - 1) + [-1]
+        return [-(name == "length") for name in LABELLERS]
     return [_vote(*m) for m in measures(text)]
 
 
+# What is assumed of a labeller before seeing its votes: how often it calls a
+# bad and a good text bad. It weighs as much as this share of all texts.
+ASSUMED_BAD_VOTES = (0.3, 0.005)
+ASSUMED_SHARE = 0.05
+
+
 def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Probability that a text with each combination of votes is good.
 
-    Dawid and Skene's model: given the true class, labellers vote independently.
-    Expectation-maximisation starts from the plain majority.
+    Dawid and Skene's model: given the true class, labellers vote independently,
+    each with its own accuracy on good and on bad texts. Missing votes say
+    nothing. Expectation-maximisation starts from the number of bad votes.
     """
-    good = np.clip(0.5 + 0.5 * patterns.sum(1) / np.maximum(1, np.abs(patterns).sum(1)), 0.05, 0.95)
+    bad_votes, good_votes = patterns == -1, patterns == 1
+    good = 0.9 * 0.3 ** bad_votes.sum(1)
+    prior = ASSUMED_SHARE * counts.sum()
     for _ in range(rounds):
-        share = np.stack([1 - good, good]) * counts
-        log_odds = np.log(share.sum(1) + 1)
-        per_class = np.tile(log_odds[:, None], len(patterns))
-        for vote in (-1, 0, 1):
-            hit = patterns == vote
-            p = (share @ hit + 1) / (share.sum(1, keepdims=True) + 3)
-            per_class += np.log(p) @ hit.T
-        good = sigmoid(per_class[1] - per_class[0])
+        classes = []
+        for share, assumed in zip((1 - good, good), ASSUMED_BAD_VOTES):
+            bad, fine = (share * counts) @ bad_votes, (share * counts) @ good_votes
+            says_bad = (bad + assumed * prior) / (bad + fine + prior)
+            classes.append(np.log(share @ counts + 1) + bad_votes @ np.log(says_bad) + good_votes @ np.log(1 - says_bad))
+        good = sigmoid(classes[1] - classes[0])
     return good
 
 
