@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faxsift.llm.bitcodes import golomb_decode, golomb_encode, golomb_width
+from faxsift.llm.id_sets import rows_with_ids
 from faxsift.session import stage_table
 
 # Fingerprints are the leading bits of the text's SHA-256. A chance match only
@@ -137,11 +138,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .mapInArrow(_spell_out, "doc_id bigint, digest binary, suspect boolean"),
         "marked",
     )
-    suspects = marked.filter("suspect").select(F.col("doc_id").alias("suspect_id")).distinct()
     text = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE, " ")
     groups = (
-        docs.select("doc_id", "text")
-        .join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi")
+        rows_with_ids(docs.select("doc_id", "text"), marked.filter("suspect").select("doc_id"))
         .groupBy(text.alias("same"))
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select(F.unhex(F.sha2("same", 256)).alias("group_digest"), "keep_id", "group_size")
