@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faxsift.llm import decontamination, exact_dedup, language_id, packing, queries, simhash
+from faxsift.llm.id_sets import rows_with_ids
 from faxsift.session import build_session, stage_table
 from faxsift.sources.tables import read_table
 
@@ -26,14 +27,12 @@ def _rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Different texts under one doc_id count as one document and stay together.
     """
-    ids = stage_table(kept.groupBy(F.col("doc_id").alias("kept_id")).agg(F.count(F.lit(1)).alias("rows")), "kept")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    repeated = ids.filter("rows > 1")
+    ids = stage_table(kept.select("doc_id"), "kept")
+    repeated = ids.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     if repeated.isEmpty():
-        return docs.join(ids, same, "left_semi")
-    return docs.join(ids.filter("rows = 1"), same, "left_semi").unionByName(
-        docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+        return rows_with_ids(docs, ids)
+    once = ids.groupBy("doc_id").count().filter("count = 1").select("doc_id")
+    return rows_with_ids(docs, once).unionByName(rows_with_ids(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
