@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ BLOCK_IDS = 4_096
 WIDTH_PERCENTILE = 90
 # Ids in one row of a file, at least (whole documents).
 SEGMENT_IDS = 1_000_000
-# Encoded words that one Python worker remembers.
-WORDS_REMEMBERED = 300_000
+# Encoded words that one Python worker remembers, and the longest of them in bytes.
+WORDS_REMEMBERED = 900_000
+LONG_WORD = 10
+WORDS_PER_CALL = 5_000
 HEADER = struct.Struct("<IIHB")  # ids, minimum, exceptions, width
 
 SEGMENTS = ("part int, first bigint, n_ids bigint, doc_ids array<bigint>, sizes array<bigint>, "
@@ -59,28 +63,74 @@ def decode_block(data: memoryview) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words.
+    """Encodes texts word by word and remembers the short words, which are most of a text.
 
     Right for tokenizers whose tokens never contain white space and that treat
-    each word alike wherever it stands.
+    each word, and each letter in it, alike wherever it stands. When the
+    tokenizer also splits off punctuation, words of Latin letters go to its model
+    directly, which saves most of the library's work for single words.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str | bytes, bytes] = {}
+        # What the model sees of each letter, as the tokenizer itself prepares it.
+        self.letters = {ord(c): self._prepared(c) for c in map(chr, range(256)) if c.isalpha()}
+        words = ("Some", "Élan", "ñß", "X")
+        self.plain = self.tokenizer.encode("., ".join(words), add_special_tokens=False).ids == [
+            token.id for part in ".,".join(words).replace(".,", "\n.,\n").split("\n")
+            for token in self.model.tokenize(part.translate(self.letters))]
+
+    def _prepared(self, letter: str) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) if self.tokenizer.pre_tokenizer else [(normal, None)]
+        return "".join(piece for piece, _ in pieces)
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a word or a run of marks as the model sees it."""
+        if (ids := self.known.get(piece)) is None:
+            ids = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+            if len(piece) <= LONG_WORD:
+                self.known[piece] = ids
+        return ids
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        rest = []
+        for word in words:
+            text = word.decode()
+            core = text.rstrip(".,")
+            if self.plain and core.isalpha() and (core.isascii() or max(core) <= "\xff"):
+                ids = self._piece(core.translate(self.letters))
+                yield word, ids + self._piece(text[len(core):]) if len(core) < len(text) else ids
+            else:
+                rest.append(word)
+        for a in range(0, len(rest), WORDS_PER_CALL):
+            some = rest[a:a + WORDS_PER_CALL]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            yield from zip(some, (array("I", e.ids).tobytes() for e in found))
 
     def encode(self, texts: list[bytes], end: bytes) -> tuple[bytes, list[int]]:
         """The ids of all texts (little-endian, 4 bytes each), ``end`` after each, and how many each has."""
         words = [text.split() for text in texts]
         if len(self.known) > WORDS_REMEMBERED:
-            self.known = {}
-        new = list(set().union(*words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        joined = [b"".join(map(self.known.__getitem__, some)) + end for some in words]
+            self.known.clear()
+        # A small dictionary of these texts' words is much faster to read than the large one.
+        here = {word: self.known.get(word) for word in set().union(*words)}
+        for word, ids in self._encode_words([word for word, ids in here.items() if ids is None]):
+            here[word] = ids
+            if len(word) <= LONG_WORD:
+                self.known[word] = ids
+        joined = [b"".join(map(here.__getitem__, some)) + end for some in words]
         return b"".join(joined), [len(ids) // 4 for ids in joined]
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that its words serve all tasks that run there."""
+    return WordEncoder(tokenizer_json)
+
+
 def _write_segments(tokenizer_json, end_id: int):
     def segment(part: int, first: int, docs: list, sizes: list[int], data: bytes) -> pa.RecordBatch:
         ids = np.frombuffer(data, "<u4")
@@ -93,7 +143,7 @@ def _write_segments(tokenizer_json, end_id: int):
         ], ["part", "first", "n_ids", "doc_ids", "sizes", "blocks", "block_starts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = _worker_encoder(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         part, first = TaskContext.get().partitionId(), 0
         docs, sizes, held, n_ids = [], [], [], 0
         for batch in batches:
