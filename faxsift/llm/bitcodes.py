@@ -16,12 +16,14 @@ def pack_bits(values: np.ndarray, width: int) -> bytes:
 
 def unpack_bits(data: bytes, width: int, count: int) -> np.ndarray:
     """The ``count`` values that ``pack_bits`` wrote with ``width`` bits each."""
-    if not width or not count:
-        return np.zeros(count, np.uint64)
-    bits = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width, bitorder="little").reshape(count, width)
-    octets = np.zeros((count, 8), np.uint8)
-    octets[:, :(width + 7) // 8] = np.packbits(bits, axis=1, bitorder="little")
-    return octets.view("<u8").ravel()
+    padded = bytes(data) + bytes(9)
+    bits = np.arange(count) * width
+    first, skip = bits >> 3, (bits & 7).astype(np.uint64)
+    # Eight bytes from any byte on, as one integer.
+    values = np.ndarray(len(padded) - 8, "<u8", padded, strides=(1,))[first] >> skip
+    if width > 57:
+        values |= np.frombuffer(padded, np.uint8)[first + 8].astype(np.uint64) << np.uint64(1) << (np.uint64(63) - skip)
+    return values & np.uint64((1 << width) - 1)
 
 
 def golomb_width(universe_bits: int, count: int) -> int:

@@ -29,8 +29,8 @@ WIDTH_PERCENTILE = 90
 # Ids in one row of a file, at least (whole documents).
 SEGMENT_IDS = 1_000_000
 # Encoded words that one Python worker remembers, and the longest of them in bytes.
-WORDS_REMEMBERED = 900_000
-LONG_WORD = 10
+WORDS_REMEMBERED = 1_200_000
+LONG_WORD = 12
 WORDS_PER_CALL = 5_000
 HEADER = struct.Struct("<IIHB")  # ids, minimum, exceptions, width
 
@@ -74,13 +74,13 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.known: dict[str | bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         # What the model sees of each letter, as the tokenizer itself prepares it.
         self.letters = {ord(c): self._prepared(c) for c in map(chr, range(256)) if c.isalpha()}
-        words = ("Some", "Élan", "ñß", "X")
+        words = ("Some", "Élan", "ñß", "X")  # their case must not matter
         self.plain = self.tokenizer.encode("., ".join(words), add_special_tokens=False).ids == [
             token.id for part in ".,".join(words).replace(".,", "\n.,\n").split("\n")
-            for token in self.model.tokenize(part.translate(self.letters))]
+            for token in self.model.tokenize(part.lower().translate(self.letters))]
 
     def _prepared(self, letter: str) -> str:
         normal = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
@@ -88,11 +88,12 @@ class WordEncoder:
         return "".join(piece for piece, _ in pieces)
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of a word or a run of marks as the model sees it."""
-        if (ids := self.known.get(piece)) is None:
-            ids = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
-            if len(piece) <= LONG_WORD:
-                self.known[piece] = ids
+        """Ids of a lower-case word or a run of marks."""
+        key = piece.encode()
+        if (ids := self.known.get(key)) is None:
+            ids = array("I", [token.id for token in self.model.tokenize(piece.translate(self.letters))]).tobytes()
+            if len(key) <= LONG_WORD:
+                self.known[key] = ids
         return ids
 
     def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
@@ -101,7 +102,7 @@ class WordEncoder:
             text = word.decode()
             core = text.rstrip(".,")
             if self.plain and core.isalpha() and (core.isascii() or max(core) <= "\xff"):
-                ids = self._piece(core.translate(self.letters))
+                ids = self._piece(core.lower())
                 yield word, ids + self._piece(text[len(core):]) if len(core) < len(text) else ids
             else:
                 rest.append(word)
