@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--summary-out", required=True)
     p.add_argument("--website-column", default="website")
     p.add_argument("--as-of", default=None, help="count only fetches landed by this timestamp")
+    p.add_argument("--csv-out", default=None, help="also write the report as headed CSV in roster order")
+    p.add_argument("--progress-out", default=None, help="also write the running counts at every checkpoint")
 
     p = sub.add_parser("snapshot", help="one stored response per lookup key")
     p.add_argument("--fetches", required=True)
@@ -64,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     a = parser.parse_args(argv)
     spark = build_session()
     if a.job == "report":
-        jobs.report_job(spark, a.roster, a.fetches, a.report_out, a.summary_out, a.website_column, a.as_of)
+        jobs.report_job(spark, a.roster, a.fetches, a.report_out, a.summary_out, a.website_column, a.as_of,
+                        a.csv_out, a.progress_out)
     elif a.job == "snapshot":
         jobs.snapshot_job(spark, a.fetches, a.out, a.as_of)
     elif a.job == "dedup":

@@ -20,6 +20,7 @@ Rules, in document order:
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -68,6 +69,8 @@ class PageParser(HTMLParser):
         self.pieces: list[str] = []
         self.links: list[list] = []  # [href, [pieces]]
         self.open: list[_Element] = []
+        self.open_tags: Counter[str] = Counter()
+        self.open_anchors: list[list] = []
         self.hidden = 0
         self.buffer: list[str] = []
         self.title_seen = False
@@ -96,9 +99,8 @@ class PageParser(HTMLParser):
         self.pieces.append(piece)
         if self.h1_open:
             self.h1_pieces.append(piece)
-        for el in self.open:
-            if el.anchor is not None:
-                el.anchor[1].append(piece)
+        for anchor in self.open_anchors:
+            anchor[1].append(piece)
 
     def _markup(self) -> None:
         self._flush()
@@ -118,6 +120,7 @@ class PageParser(HTMLParser):
             if href is not None:
                 anchor = [href.strip(), []]
                 self.links.append(anchor)
+                self.open_anchors.append(anchor)
         is_title = tag == "title" and not self.title_seen
         if is_title:
             self.title_seen = True
@@ -129,6 +132,7 @@ class PageParser(HTMLParser):
         if tag in HIDDEN_ELEMENTS:
             self.hidden += 1
         self.open.append(_Element(tag, anchor, is_title, is_h1))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -137,20 +141,19 @@ class PageParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                break
-        else:
-            if self.title_open:
-                self.title_items.append(None)
-            return
-        for el in self.open[i:]:
+        # Elements inside the ended one end with it; each is closed once.
+        while self.open_tags[tag]:
+            el = self.open.pop()
             self._close(el)
-        del self.open[i:]
+            if el.tag == tag:
+                break
         if self.title_open:
             self.title_items.append(None)
 
     def _close(self, el: _Element) -> None:
+        self.open_tags[el.tag] -= 1
+        if el.anchor is not None:
+            self.open_anchors.pop()
         if el.tag in HIDDEN_ELEMENTS:
             self.hidden -= 1
         if el.is_title:
@@ -170,6 +173,17 @@ class PageParser(HTMLParser):
     def unknown_decl(self, data: str) -> None:
         self._markup()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` sections of unknown kinds are markup up to their ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            if end < 0:
+                return -1
+            self._markup()
+            return end + 1
+
     def finish(self) -> tuple[str, str, list[dict]]:
         self.close()
         self._flush()
@@ -189,14 +203,8 @@ def parse_html(html: str | None) -> tuple[str, str, list[dict]]:
     if not html:
         return "", "", []
     parser = PageParser()
-    try:
-        parser.feed(html)
-        return parser.finish()
-    except Exception:
-        parser._flush()
-        text = " ".join(parser.pieces)
-        links = [{"href": h, "anchor_text": " ".join(p)} for h, p in parser.links]
-        return text, "".join(parser.h1_pieces), links
+    parser.feed(html)
+    return parser.finish()
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,22 +28,10 @@ NON_DIGIT = r"\P{Nd}"
 
 # Fax labels: whole words, any case. For boolean tests only, because the
 # boundary groups consume the characters around the label.
-LABEL_WORDS = ("fax", "facsimile")
 LABEL = r"(?iu)(^|[^\p{L}\p{N}_])(fax|facsimile)($|[^\p{L}\p{N}_])"
 
 
 # Link keywords that suggest a contact page, matched as substrings, any case.
-LINK_KEYWORDS = (
-    "contact",
-    "directory",
-    "staff",
-    "about",
-    "administration",
-    "office",
-    "communications",
-    "district",
-    r"school\s*board",
-)
 KEYWORD = (
     r"(?iu)(contact|directory|staff|about|administration|office|"
     r"communications|district|school" + WS_CLASS + r"*board)"

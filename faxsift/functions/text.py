@@ -1,15 +1,15 @@
-"""Number finding, context cutting, scoring and ranking as array expressions.
+"""Number finding, context cutting, scoring and ranking, one array per page.
 
-Each page stays one row: matches, their offsets, contexts and scores are
-arrays computed with Spark's higher-order functions, so page text is never
-copied once per match or shuffled. Explode only at the end.
-
-Offsets come from splitting the text on the same pattern that finds the
-numbers: match i starts after gaps 0..i and matches 0..i-1.
+Each page stays one row. One Arrow step finds the numbers of a text with their
+offsets and the text around them; labels, scores and ranks are Spark's
+higher-order functions over these short pieces. Explode only at the end.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,40 +46,39 @@ def has_label(text: Column) -> Column:
     return F.coalesce(text.rlike(LABEL), F.lit(False))
 
 
+# PHONE for Python's matcher, where \d is the same set of decimal digits.
+_PHONE = re.compile(PHONE.replace(r"\p{Nd}", r"\d"))
+_MATCHES = ("array<struct<match_pos:int,start:int,number:string,digits:string,near:string,wide:string>>")
+
+
+def _find_numbers(text: str | None) -> list[dict] | None:
+    """Every number of a text with its offset and the text around it."""
+    if text is None:
+        return None
+    return [
+        {
+            "match_pos": i, "start": m.start(), "number": m[0], "digits": "".join(c for c in m[0] if c.isdecimal()),
+            "near": text[max(0, m.start() - NEAR_RADIUS):m.end() + NEAR_RADIUS],
+            "wide": text[max(0, m.start() - WIDE_RADIUS):m.end() + WIDE_RADIUS],
+        }
+        for i, m in enumerate(_PHONE.finditer(text))
+    ]
+
+
 def phone_matches(collapsed: Column) -> Column:
-    """array<struct<match_pos, start, number, digits>>, left to right.
+    """array<struct<match_pos, start, number, digits, near, wide>>, left to right.
 
-    One left fold over (gap, match) pairs carries the running offset and
-    emits each match's start, so the text is scanned a fixed number of
-    times per page however many numbers it holds.
+    near and wide are the number with up to 40 and 120 code points on each
+    side. Texts go through Arrow once; slicing there takes time in proportion
+    to the slices, so a page's cost grows with its length and its numbers.
     """
-    numbers = F.regexp_extract_all(collapsed, F.lit(PHONE), 0)
-    # The split has one more piece than there are matches; zipping pads the
-    # numbers with a null, and that last pair is dropped.
-    pairs = F.filter(
-        F.arrays_zip(F.split(collapsed, PHONE, -1).alias("gap"), numbers.alias("number")),
-        lambda p: p["number"].isNotNull(),
-    )
-    empty = F.array().cast("array<struct<match_pos:int,start:int,number:string,digits:string>>")
-    return F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("offset"), empty.alias("out")),
-        lambda acc, p: F.struct(
-            (acc["offset"] + F.length(p["gap"]) + F.length(p["number"])).alias("offset"),
-            F.concat(
-                acc["out"],
-                F.array(
-                    F.struct(
-                        F.size(acc["out"]).alias("match_pos"),
-                        (acc["offset"] + F.length(p["gap"])).alias("start"),
-                        p["number"].alias("number"),
-                        digits_of(p["number"]).alias("digits"),
-                    )
-                ),
-            ).alias("out"),
-        ),
-        lambda acc: acc["out"],
-    )
+    kind = pa.list_(pa.struct([("match_pos", pa.int32()), ("start", pa.int32()), *(
+        (name, pa.string()) for name in ("number", "digits", "near", "wide"))]))
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([_find_numbers(t.as_py()) for t in texts], kind)
+
+    return F.arrow_udf(run, _MATCHES)(collapsed)
 
 
 def first_of_each(sorted_arr: Column, key: str) -> Column:
@@ -97,32 +96,14 @@ def first_of_each(sorted_arr: Column, key: str) -> Column:
     )
 
 
-def _window(collapsed: Column, start: Column, end: Column, radius: int, n_chars: Column | None = None) -> Column:
+def _window(collapsed: Column, start: Column, end: Column, radius: int) -> Column:
     lo = F.greatest(start - radius, F.lit(0))
-    hi = F.least(F.length(collapsed) if n_chars is None else n_chars, end + radius)
+    hi = F.least(F.length(collapsed), end + radius)
     return F.substring(collapsed, lo + 1, hi - lo)
 
 
-def scored_matches(collapsed: Column, matches: Column, n_chars: Column | None = None) -> Column:
-    """Add near, wide, context and score to every match of the text.
-
-    ``n_chars`` is the text's length in code points when already known as a
-    column; measuring it costs a pass over the text, so pages with many
-    numbers should not measure it once per number.
-    """
-
-    def one(m: Column) -> Column:
-        end = m["start"] + F.length(m["number"])
-        near = _window(collapsed, m["start"], end, NEAR_RADIUS, n_chars)
-        wide = _window(collapsed, m["start"], end, WIDE_RADIUS, n_chars)
-        return F.struct(
-            m["match_pos"].alias("match_pos"),
-            m["start"].alias("start"),
-            m["number"].alias("number"),
-            m["digits"].alias("digits"),
-            near.alias("near"),
-            wide.alias("wide"),
-        )
+def scored_matches(matches: Column) -> Column:
+    """Add context (the trimmed near text) and score to every match."""
 
     def scored(m: Column) -> Column:
         score = (
@@ -131,17 +112,12 @@ def scored_matches(collapsed: Column, matches: Column, n_chars: Column | None =
             + F.when(has_label(m["wide"]), WIDE_BONUS).otherwise(0)
         )
         return F.struct(
-            m["match_pos"].alias("match_pos"),
-            m["start"].alias("start"),
-            m["number"].alias("number"),
-            m["digits"].alias("digits"),
-            m["near"].alias("near"),
-            m["wide"].alias("wide"),
+            *[m[name].alias(name) for name in ("match_pos", "start", "number", "digits", "near", "wide")],
             strip_ws(m["near"]).alias("context"),
             score.cast("int").alias("score"),
         )
 
-    return F.transform(F.transform(matches, one), scored)
+    return F.transform(matches, scored)
 
 
 def ranked_numbers(scored: Column) -> Column:

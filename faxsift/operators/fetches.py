@@ -190,7 +190,9 @@ def redirect_edges(heads: DataFrame) -> DataFrame:
     The target is ``location`` resolved against the row's own URL, keyed.
     """
     moves = heads.filter(is_redirect(F.col("status"), F.col("location"))).select(
-        F.col("lookup_key").alias("key"), "url", "location"
+        F.col("lookup_key").alias("key"), "url",
+        # An empty reference means the row's own URL.
+        F.when(F.col("location") == "", F.col("url")).otherwise(F.col("location")).alias("location"),
     )
     stages = resolve_stages("url", "location", "target") + lookup_key_stages("target", "end")
     return apply_to_frame(moves, stages).select("key", "end", F.lit(1).alias("hops"))

@@ -24,8 +24,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Non-null values of ``key`` on more than ``share`` of the rows (at most ``1 / share`` values)."""
     total = df.count()
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    limit = int(1 / share) + 1
-    return [r[0] for r in counts.filter(F.col("_rows") > F.lit(share * total)).select(key).limit(limit).collect()]
+    return [r[0] for r in counts.filter(F.col("_rows") > F.lit(share * total)).select(key).collect()]
 
 
 def join_hot_aware(probe: DataFrame, probe_key: str, build: DataFrame, build_key: str,

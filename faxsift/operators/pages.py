@@ -27,6 +27,12 @@ from faxsift.functions.text import (
 from faxsift.operators.fetches import own_usable
 
 
+# Session setting for tables of few, large files, which scan in fewer tasks than
+# there are cores: pages are dealt to this many tasks before parsing. Unset,
+# pages are parsed where they are read and bodies never move.
+PARSE_PARTITIONS = "spark.faxsift.parsePartitions"
+
+
 def parse_usable(fetches: DataFrame) -> DataFrame:
     """(fetch_id, text, title, links) for every fetch row that is a usable page.
 
@@ -34,12 +40,9 @@ def parse_usable(fetches: DataFrame) -> DataFrame:
     narrow result.
     """
     pages = fetches.filter(own_usable(fetches)).select("fetch_id", "html")
-    want = fetches.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < want:
-        # Few, large input files give fewer scan tasks than cores; spread the
-        # parsing. A large table already scans in many tasks and is parsed
-        # where it is read, without moving bodies.
-        pages = pages.repartition(want)
+    spread = fetches.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if spread:
+        pages = pages.repartition(int(spread))
     return parse_pages(pages)
 
 
@@ -47,13 +50,8 @@ def with_matches(parsed: DataFrame) -> DataFrame:
     """Add collapsed text, the label flag and scored matches to parsed pages."""
     return (
         parsed.withColumn("collapsed", collapse_ws(F.col("text")))
-        .withColumn("n_chars", F.length("collapsed"))
         .withColumn("mentions_fax", has_label(F.col("collapsed")))
-        .withColumn(
-            "matches",
-            scored_matches(F.col("collapsed"), phone_matches(F.col("collapsed")), F.col("n_chars")),
-        )
-        .drop("n_chars")
+        .withColumn("matches", scored_matches(phone_matches(F.col("collapsed"))))
     )
 
 

@@ -17,7 +17,8 @@ from faxsift.operators.ordering import with_position
 from faxsift.plans import history
 from faxsift.plans import outputs as out
 from faxsift.plans.crawl import REPORT_COLUMNS, CrawlRun
-from faxsift.sources.csv_files import CSV_DIALECT
+from faxsift.plans.export import CSV_COLUMNS
+from faxsift.sources.csv_files import read_headed_csv, write_report_csv
 
 
 def read_roster(spark: SparkSession, path: str, website_column: str = "website") -> DataFrame:
@@ -26,31 +27,36 @@ def read_roster(spark: SparkSession, path: str, website_column: str = "website")
     Fails, naming the columns found, when ``website_column`` is missing.
     CSV rows without a ``roster_id`` column are numbered in file order.
     """
-    if path.rstrip("/").endswith(".csv"):
-        raw = spark.read.options(**CSV_DIALECT).option("multiLine", "true").csv(path)
-    else:
+    if not path.rstrip("/").endswith(".csv"):
         raw = spark.read.parquet(path)
-    if website_column not in raw.columns:
-        raise ValueError(f"roster has no {website_column!r} column; columns found: {raw.columns}")
-    if "roster_id" not in raw.columns:
-        keyed = raw.select(
-            F.col(website_column).alias("website"),
-            F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_block_start").alias("_b"),
-            F.monotonically_increasing_id().alias("_l"),
-        )
-        numbered = with_position(keyed, [F.col("_f"), F.col("_b"), F.col("_l")], "roster_id")
-        return numbered.select("roster_id", "website", F.lit("").alias("list_name"))
-    return raw.withColumnRenamed(website_column, "website") if website_column != "website" else raw
+        if website_column not in raw.columns:
+            raise ValueError(f"roster has no {website_column!r} column; columns found: {raw.columns}")
+        return raw.withColumnRenamed(website_column, "website") if website_column != "website" else raw
+    raw = read_headed_csv(spark, path, website_column).withColumnRenamed(website_column, "website")
+    if "roster_id" in raw.columns:
+        return raw.withColumn("roster_id", F.col("roster_id").cast("bigint")).drop("_file", "_block", "_line")
+    numbered = with_position(raw.select("website", "_file", "_block", "_line"),
+                             [F.col("_file"), F.col("_block"), F.col("_line")], "roster_id")
+    return numbered.select("roster_id", "website", F.lit("").alias("list_name"))
 
 
 def report_job(spark: SparkSession, roster_path: str, fetches_path: str, report_out: str, summary_out: str,
-               website_column: str = "website", as_of=None) -> DataFrame:
-    """Write the site report (sorted by roster_id) and its run summary; returns the written report."""
+               website_column: str = "website", as_of=None, csv_out: str | None = None,
+               progress_out: str | None = None) -> DataFrame:
+    """Write the site report (sorted by roster_id) and its run summary; returns the written report.
+
+    ``csv_out`` also gets the report as headed CSV in roster order, and
+    ``progress_out`` the running counts at every checkpoint.
+    """
     roster = read_roster(spark, roster_path, website_column)
     run = CrawlRun(roster, spark.read.parquet(fetches_path), as_of=as_of)
     run.report.select(*REPORT_COLUMNS).orderBy("roster_id").write.mode("overwrite").parquet(report_out)
     report = spark.read.parquet(report_out)
     out.run_summary(report).write.mode("overwrite").parquet(summary_out)
+    if csv_out:
+        write_report_csv(report, csv_out, CSV_COLUMNS)
+    if progress_out:
+        out.running_counts(report).write.mode("overwrite").parquet(progress_out)
     return report
 
 

@@ -119,14 +119,16 @@ def approx_numbers_per_host(run: CrawlRun, rsd: float = 0.01) -> DataFrame:
     """Distinct numbers per host, estimated with a HyperLogLog++ sketch.
 
     The sketch merges map-side, so a host holding a third of all pages costs
-    one small sketch per task instead of a shuffle of its numbers.
+    one small sketch per task instead of a shuffle of its numbers. Pages are
+    counted before their numbers are spelled out: an exact distinct count
+    beside the sketch would shuffle one sketch per page.
     """
     p = run.page_facts.join(run.heads.select("fetch_id", "url"), "fetch_id", "inner").filter(F.size("ranked") > 0)
-    rows = p.select(host_key(F.col("url")).alias("host_key"), "fetch_id", F.explode("ranked.digits").alias("digits"))
-    return rows.groupBy("host_key").agg(
-        F.approx_count_distinct("digits", rsd).cast("double").alias("approx_numbers"),
-        F.count_distinct("fetch_id").alias("pages"),
-    )
+    p = p.select(host_key(F.col("url")).alias("host_key"), "fetch_id", "ranked.digits")
+    pages = p.select("host_key", "fetch_id").distinct().groupBy("host_key").agg(F.count(F.lit(1)).alias("pages"))
+    numbers = p.select("host_key", F.explode("digits").alias("number")).groupBy("host_key").agg(
+        F.approx_count_distinct("number", rsd).cast("double").alias("approx_numbers"))
+    return numbers.join(pages, "host_key").select("host_key", "approx_numbers", "pages")
 
 
 # ---------------------------------------------------------------- roster
@@ -375,17 +377,27 @@ def error_breakdown(run: CrawlRun) -> DataFrame:
 # ---------------------------------------------------------------- crawl health
 
 
-def snapshot_gaps(run: CrawlRun) -> DataFrame:
-    v = site_visits(run).filter(F.col("error_class") == NOT_IN_SNAPSHOT)
+def _needed_keys(run: CrawlRun) -> DataFrame:
+    """(lookup_key, error_class, page_rank, sites) per website and key it visits.
+
+    ``sites`` counts the roster rows of the website, so a page that every school
+    of a district needs costs one row per website, not one per school.
+    """
+    sites = run.roster.groupBy("website").agg(F.count_distinct("roster_id").alias("sites"))
+    keys = run.visits.groupBy("website", lookup_key(F.col("url")).alias("lookup_key"), "error_class").agg(
+        F.min("page_rank").alias("page_rank"))
+    return keys.join(sites, "website")
 
-    return v.groupBy(lookup_key(F.col("url")).alias("lookup_key")).agg(
-        F.count_distinct("roster_id").alias("needed_by"), F.min("page_rank").cast("int").alias("first_rank")
+
+def snapshot_gaps(run: CrawlRun) -> DataFrame:
+    v = _needed_keys(run).filter(F.col("error_class") == NOT_IN_SNAPSHOT)
+    return v.groupBy("lookup_key").agg(
+        F.sum("sites").alias("needed_by"), F.min("page_rank").cast("int").alias("first_rank")
     )
 
 
 def refetch_queue(run: CrawlRun) -> DataFrame:
-
-    v = site_visits(run).withColumn("lookup_key", lookup_key(F.col("url")))
+    v = _needed_keys(run)
     g = run.gate.select(F.col("lookup_key").alias("lookup_key"), F.col("final_status").alias("st"))
     v = v.join(g, "lookup_key", "left")
     reason = (
@@ -394,13 +406,10 @@ def refetch_queue(run: CrawlRun) -> DataFrame:
               F.when((F.col("error_class") == "HTTPError") & F.col("st").between(500, 599), "server"))
         .when(F.col("error_class").isNotNull(), "transport")
     )
-    q = v.select("lookup_key", "roster_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    q = q.groupBy("lookup_key", "reason").agg(F.count_distinct("roster_id").alias("needed_by"))
+    q = v.select("website", "lookup_key", "sites", reason.alias("reason")).filter(F.col("reason").isNotNull()).distinct()
+    q = q.groupBy("lookup_key", "reason").agg(F.sum("sites").alias("needed_by"))
     h = run.heads.select("lookup_key", F.col("fetched_at").alias("last_fetched_at"))
-    return q.join(h, "lookup_key", "left").select(
-        "lookup_key", "reason", "needed_by",
-        F.when(F.col("reason") == "missing", F.lit(None).cast("timestamp")).otherwise(F.col("last_fetched_at")).alias("last_fetched_at"),
-    )
+    return q.join(h, "lookup_key", "left").select("lookup_key", "reason", "needed_by", "last_fetched_at")
 
 
 def probe_path_yield(run: CrawlRun) -> DataFrame:
@@ -451,7 +460,7 @@ def shared_number_sites(run: CrawlRun) -> DataFrame:
     """Numbers a site reports that sites on other hosts report too.
 
     Counts per (digits, host) are aggregated first; each site then needs
-    only the totals for its number minus its own host's share, so no
+    only the totals for its number minus itself and its host, so no
     site-to-site pairs are formed.
     """
     f = _faxes_with_host(run).select("roster_id", "digits", "host_key").distinct()
@@ -459,11 +468,11 @@ def shared_number_sites(run: CrawlRun) -> DataFrame:
     per_num = per_host.groupBy("digits").agg(
         F.count(F.lit(1)).alias("hosts"), F.sum("host_sites").alias("sites")
     )
-    j = f.join(per_host, ["digits", "host_key"]).join(per_num, "digits")
+    j = f.join(per_num, "digits")
     return j.filter(F.col("hosts") > 1).select(
         "roster_id", "digits",
         (F.col("hosts") - 1).cast("long").alias("other_hosts"),
-        (F.col("sites") - F.col("host_sites")).cast("long").alias("other_sites"),
+        (F.col("sites") - 1).cast("long").alias("other_sites"),
     )
 
 

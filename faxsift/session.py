@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -25,21 +26,36 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the job settings; extra ``conf`` entries override them."""
-    builder = SparkSession.builder.master(master).appName("faxsift")
-    settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    settings.update({k.replace("__", "."): str(v) for k, v in conf.items()})
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf) -> SparkSession:
+    """A session with the job settings; arguments override them.
+
+    Under ``spark-submit`` the submitted settings stay as they are, and the job
+    settings only fill in what was left open. Otherwise the session runs on
+    ``local[*]`` with 8 shuffle partitions unless told differently.
+    """
+    builder = SparkSession.builder.appName("faxsift")
+    settings = {k.replace("__", "."): str(v) for k, v in conf.items()}
+    if master:
+        settings["spark.master"] = master
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ  # set by spark-submit for the program it runs
+    if not submitted:
+        settings = DEFAULT_CONF | {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"} | settings
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if submitted:
+        given = spark.sparkContext.getConf()
+        for key, value in DEFAULT_CONF.items():
+            if not given.contains(key) and spark.conf.isModifiable(key):
+                spark.conf.set(key, value)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh one only when unset.
+    """The cluster's shared checkpoint folder; a fresh local one when unset and Spark runs locally.
 
     Jobs that write intermediate or output tables without an explicit path
     put them under this folder.
@@ -51,6 +67,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faxsift-"))
     return spark.sparkContext.getCheckpointDir()
 

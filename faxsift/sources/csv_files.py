@@ -7,6 +7,9 @@ empty strings written bare, and spaces at either end of a field kept.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,40 +29,41 @@ CSV_DIALECT = {
 }
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line (no data is scanned)."""
-    return spark.read.options(**CSV_DIALECT).csv(path).columns
-
-
-def load_roster_csv(spark: SparkSession, path: str, column: str = SEED_COLUMN) -> DataFrame:
-    """(row_no, website) for every data row of headed roster CSV files.
+def read_headed_csv(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """All rows of the headed CSV files under ``path``, each file by its own header.
 
-    ``column`` is matched case-sensitively; when it is missing the load
-    fails with the header names found. Every column is read as a string
-    (declared, not inferred). Completely empty lines are skipped; an empty
-    cell reads as null; white space inside a cell is kept. ``row_no`` counts
-    rows 1, 2, ... in file order (files in path order), densely.
+    Columns are matched by name, case-sensitively, and read as strings; a column that
+    a file lacks is null there. A file without ``column`` fails the load with the
+    header names found. ``_file``, ``_block`` and ``_line`` give the file order.
 
     Quoted cells may hold line breaks, so each file is read whole by one
     task; roster lists are small next to the crawl.
     """
-    names = header_columns(spark, path)
-    if column not in names:
-        raise ValueError(f"column {column!r} not found in roster CSV; columns found: {names}")
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    raw = (
-        spark.read.options(**CSV_DIALECT)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-        .select(
-            F.col(column).alias("website"),
+    reader = lambda: spark.read.options(**CSV_DIALECT).option("multiLine", "true").option("mode", "PERMISSIVE")
+    files = spark.read.text(path).select(F.col("_metadata.file_path").alias("f")).distinct().collect()
+    tables = []
+    for file in sorted(unquote(r["f"]) for r in files) or [path]:
+        names = reader().csv(file).columns
+        if column not in names:
+            raise ValueError(f"column {column!r} not found in roster CSV {file}; columns found: {names}")
+        schema = StructType([StructField(n, StringType(), True) for n in names])
+        tables.append(reader().schema(schema).csv(file).select(
+            "*",
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_line"),
-        )
-    )
+        ))
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), tables)
+
+
+def load_roster_csv(spark: SparkSession, path: str, column: str = SEED_COLUMN) -> DataFrame:
+    """(row_no, website) for every data row of headed roster CSV files.
+
+    Files are read by ``read_headed_csv``. Completely empty lines are skipped; an
+    empty cell reads as null; white space inside a cell is kept. ``row_no`` counts
+    rows 1, 2, ... in file order (files in path order), densely.
+    """
+    raw = read_headed_csv(spark, path, column).select(F.col(column).alias("website"), "_file", "_block", "_line")
     numbered = with_position(raw, [F.col("_file"), F.col("_block"), F.col("_line")], "row_no")
     return numbered.select("row_no", "website")
 

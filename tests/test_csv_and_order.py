@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faxsift.operators.ordering import with_position
 from faxsift.plans.export import report_csv_export
+from faxsift.plans.jobs import read_roster
 from faxsift.sources.csv_files import load_roster_csv
 
 
@@ -57,3 +58,19 @@ def test_report_export_round_trip_on_stored_tables(spark, odd):
 
     back = sorted(tuple(r) for r in catalog.report_csv_export(spark, odd).collect())
     assert back == sorted(tuple(r) for r in catalog.site_fax_report(spark, odd).collect())
+
+
+def test_each_roster_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("WEBSITE,ORG\nhttp://a.example,A\n")
+    (tmp_path / "b.csv").write_text("ORG,WEBSITE\nB,http://b.example\n")
+    rows = load_roster_csv(spark, str(tmp_path)).orderBy("row_no").collect()
+    assert [tuple(r) for r in rows] == [(1, "http://a.example"), (2, "http://b.example")]
+    (tmp_path / "c.csv").write_text("ORG,SITE\nC,http://c.example\n")
+    with pytest.raises(ValueError, match="SITE"):
+        load_roster_csv(spark, str(tmp_path))
+
+
+def test_roster_ids_from_csv_are_numbers(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("roster_id,website\n10,http://a.example\n2,http://b.example\n")
+    rows = read_roster(spark, str(tmp_path / "r.csv")).orderBy("roster_id").collect()
+    assert [r["roster_id"] for r in rows] == [2, 10]

@@ -102,3 +102,9 @@ def test_fetch_dedup_counts_copies(spark):
     assert got == {1: 2, 2: 1}
     assert sum(got.values()) == len(rows)
     assert fx.fetch_dedup(frame(spark, rows)).filter(F.col("html").isNull()).count() == 1
+
+
+def test_an_empty_redirect_target_is_the_rows_own_url(spark):
+    rows = [row(1, "http://a.example/x", status=302, location=""), row(2, "http://a.example/y", status=302, location="/x")]
+    got = {r.lookup_key: (r.final_key, r.hops, r.outcome) for r in fx.redirect_resolve(fx.fetch_snapshot(frame(spark, rows))).collect()}
+    assert got == {"http://a.example/" + p: ("http://a.example/x", 30, "too_many") for p in "xy"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from faxsift.functions.markup import parse_html
 
 
@@ -48,3 +50,19 @@ def test_unclosed_tags_and_missing_end():
 def test_empty_body():
     assert parse_html("") == ("", "", [])
     assert parse_html(None) == ("", "", [])
+
+
+def test_unknown_marked_sections_are_markup():
+    html = ("<title>T</title><h1>H</h1><p>a <![foo[x]]> b Fax 360-555-0100</p><![CDATA[c]]><![if !IE]>d<![endif]>"
+            "<a href='/contact'>c</a><![")
+    text, title, links = parse_html(html)
+    assert title == "T"
+    assert text.startswith("T H a") and "b Fax 360-555-0100" in text
+    assert links == [{"href": "/contact", "anchor_text": "c"}]
+
+
+def test_many_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    text, _, _ = parse_html("<li>x</b>" * 20_000 + "<a href='/y'>z</a>")
+    assert text.count("x") == 20_000
+    assert time.process_time() - start < 2

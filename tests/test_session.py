@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
+import pyspark
+
 from faxsift.session import shared_dir, stage_table
 
 
@@ -14,3 +20,18 @@ def test_stage_table_writes_a_new_folder_under_the_checkpoint_dir(spark):
     assert len(paths) == 2
     assert all(root.replace("file:", "") in p.replace("file:", "") for p in paths)
     assert sorted(r.id for r in a.collect()) == list(range(10))
+
+
+def test_submitted_settings_survive(tmp_path):
+    program = tmp_path / "show.py"
+    program.write_text(
+        "from faxsift.session import build_session\n"
+        "s = build_session()\n"
+        "print('GOT', s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'), s.conf.get('spark.sql.session.timeZone'))\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    submit = os.path.join(os.path.dirname(pyspark.__file__), "bin", "spark-submit")
+    done = subprocess.run(
+        [submit, "--master", "local[2]", "--conf", "spark.sql.shuffle.partitions=2000", "--conf", "spark.ui.enabled=false", str(program)],
+        env=os.environ | {"PYTHONPATH": root, "PYSPARK_PYTHON": sys.executable}, capture_output=True, text=True, timeout=120)
+    assert "GOT local[2] 2000 UTC" in done.stdout, done.stderr[-2000:]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from faxsift.functions.text import (
@@ -31,7 +33,7 @@ def _matches(spark, text):
 
 
 def _scored(spark, text):
-    return _one(spark, text, lambda c: scored_matches(c, phone_matches(c)))
+    return _one(spark, text, lambda c: scored_matches(phone_matches(c)))
 
 
 def test_zip_code_lends_its_last_digit(spark):
@@ -88,7 +90,7 @@ def test_windows_are_clamped(spark):
 
 def _hits(spark, text):
     df = spark.createDataFrame([(text,)], "c string")
-    ranked = ranked_numbers(scored_matches(F.col("c"), phone_matches(F.col("c"))))
+    ranked = ranked_numbers(scored_matches(phone_matches(F.col("c"))))
     r = df.select(ranked.alias("ranked"), has_label(F.col("c")).alias("flag")).select(
         "ranked", accepted_hits(F.col("ranked"), F.col("flag")).alias("hits")
     ).first()
@@ -117,3 +119,11 @@ def test_page_without_label_keeps_only_near_label_scores(spark):
 
 def test_empty_text_gives_nothing(spark):
     assert _hits(spark, "") == ([], [])
+
+
+def test_pages_with_many_numbers_take_linear_time(spark):
+    text = "Call (360) 555-0142 or fax 360.555.0143 now. " * 20_000
+    start = time.time()
+    got = _one(spark, text, lambda c: F.size(scored_matches(phone_matches(c))))
+    assert got == 40_000
+    assert time.time() - start < 20
