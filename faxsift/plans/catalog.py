@@ -31,9 +31,11 @@ def reset_runs() -> None:
 
 def crawl_run(spark: SparkSession, folder: str) -> CrawlRun:
     """The shared report run over a folder's roster and fetch tables."""
-    key = (id(spark), folder)
+    roster, fetches = read_table(spark, folder, "site_roster"), read_table(spark, folder, "crawl_fetches")
+    # New files in the folder, or a new application, start a new run.
+    key = (spark.sparkContext.applicationId, folder, *sorted(roster.inputFiles()), *sorted(fetches.inputFiles()))
     if key not in _RUNS:
-        _RUNS[key] = CrawlRun(read_table(spark, folder, "site_roster"), read_table(spark, folder, "crawl_fetches"))
+        _RUNS[key] = CrawlRun(roster, fetches)
     return _RUNS[key]
 
 

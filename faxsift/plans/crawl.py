@@ -158,6 +158,17 @@ class CrawlRun:
             ),
         )
 
+    @property
+    def parsed_pages(self) -> DataFrame:
+        """Parsed text, title and anchors of the snapshot's own usable pages."""
+        return self._memo(
+            "parsed_pages",
+            lambda: parse_usable(self.fetches)
+            .join(self.snapshot_pages.select("fetch_id"), "fetch_id", "left_semi")
+            .dropDuplicates(["fetch_id"]),
+            stage=True,
+        )
+
     @property
     def page_facts(self) -> DataFrame:
         """Facts of the snapshot's own pages (one per snapshot lookup key)."""

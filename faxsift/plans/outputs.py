@@ -24,30 +24,23 @@ from faxsift.functions.patterns import (
 from faxsift.functions.urls import host_key, lookup_key, normalize_url, url_is_parseable
 from faxsift.operators import links as lk
 from faxsift.operators.ordering import with_position
-from faxsift.operators.pages import parse_usable, with_matches
+from faxsift.operators.pages import with_matches
 from faxsift.operators.joins import join_hot_aware
 from faxsift.plans.crawl import CrawlRun, homepage_message
 
 # ---------------------------------------------------------------- pages
 
 
-def snapshot_parsed(run: CrawlRun) -> DataFrame:
-    """Parsed text, title and anchors of the snapshot's own usable pages."""
-    parsed = parse_usable(run.fetches)
-    ids = run.snapshot_pages.select("fetch_id")
-    return parsed.join(ids, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
-
-
 def page_text(run: CrawlRun) -> DataFrame:
-    return snapshot_parsed(run).select("fetch_id", "text")
+    return run.parsed_pages.select("fetch_id", "text")
 
 
 def page_title(run: CrawlRun) -> DataFrame:
-    return snapshot_parsed(run).select("fetch_id", "title")
+    return run.parsed_pages.select("fetch_id", "title")
 
 
 def page_links(run: CrawlRun) -> DataFrame:
-    p = snapshot_parsed(run).select("fetch_id", F.posexplode("links").alias("link_pos", "a"))
+    p = run.parsed_pages.select("fetch_id", F.posexplode("links").alias("link_pos", "a"))
     return p.select(
         "fetch_id", F.col("link_pos").cast("int").alias("link_pos"),
         F.col("a.href").alias("href"), F.col("a.anchor_text").alias("anchor_text"),
@@ -55,7 +48,7 @@ def page_links(run: CrawlRun) -> DataFrame:
 
 
 def _matched(run: CrawlRun) -> DataFrame:
-    return with_matches(snapshot_parsed(run))
+    return with_matches(run.parsed_pages)
 
 
 def text_collapse(run: CrawlRun) -> DataFrame:
