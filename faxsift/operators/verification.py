@@ -130,3 +130,26 @@ def fax_number_classifier(contact_numbers: DataFrame, verifications: DataFrame,
         (F.col("prediction") == 1.0).alias("predicted_fax"),
         "kind", "held_out",
     )
+
+
+def voice_fax_conflicts(site_faxes: DataFrame, contact_numbers: DataFrame, verifications: DataFrame) -> DataFrame:
+    """Numbers one site reports as fax and a check at another site found to be a voice line.
+
+    (digits, side, roster_id, url), side 'fax' for reporting sites and 'voice'
+    for checked ones. A site is in conflict when the number's other side has a
+    site besides itself, which two counts per number tell; no pairs are formed.
+    """
+    pair = ["digits", "roster_id"]
+    fax = site_faxes.groupBy(*pair).agg(F.min_by("url", "fax_pos").alias("url"))
+    voice = checked_pairs(verifications).filter("kind = 'voice'").select(*pair)
+    sides = (
+        fax.select(*pair, F.lit(1).alias("fax"), F.lit(0).alias("voice"))
+        .unionByName(voice.select(*pair, F.lit(0).alias("fax"), F.lit(1).alias("voice")))
+        .groupBy(*pair).agg(F.max("fax").alias("fax"), F.max("voice").alias("voice"))
+    )
+    totals = sides.groupBy("digits").agg(F.sum("fax").alias("all_fax"), F.sum("voice").alias("all_voice"))
+    known = sides.join(totals.filter("all_fax > 0 AND all_voice > 0"), "digits")
+    reporting = known.filter("fax = 1 AND all_voice > voice").select(*pair).join(fax, pair)
+    checked = known.filter("voice = 1 AND all_fax > fax").select(*pair).join(contact_numbers.select(*pair, "url"), pair, "left")
+    return reporting.withColumn("side", F.lit("fax")).unionByName(checked.withColumn("side", F.lit("voice"))).select(
+        "digits", "side", "roster_id", "url")

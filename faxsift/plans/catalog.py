@@ -334,6 +334,19 @@ def verified_fax_lookup(spark, folder):
     )
 
 
+def voice_fax_conflicts(spark, folder):
+    """Numbers reported as fax for one roster row but checked as voice for another."""
+    run = crawl_run(spark, folder)
+    return verification.voice_fax_conflicts(
+        out.site_faxes(run), out.site_contact_numbers(run), read_table(spark, folder, "fax_verifications")
+    )
+
+
+def host_probe_cache(spark, folder):
+    """Per host, the probe pages its roster rows share and the fetches saved by getting each once."""
+    return out.host_probe_cache(crawl_run(spark, folder))
+
+
 def score_precision(spark, folder):
     """For each label score: how often hand checks confirm a found number as fax."""
     run = crawl_run(spark, folder)

@@ -428,6 +428,25 @@ def probe_path_yield(run: CrawlRun) -> DataFrame:
     ).withColumn("hit_rate", F.col("with_hits") / F.col("visits"))
 
 
+def host_probe_cache(run: CrawlRun) -> DataFrame:
+    """Per host and probe page: how many roster rows visit it, and the response they share.
+
+    Roster rows are counted per website first, so a district's page costs one
+    row per website.
+    """
+    v = run.visits.filter(F.col("page_rank") >= 1).join(run.frontiers.select("website", "probes"), "website")
+    v = v.withColumn("slot", F.array_position("probes", F.col("url")).cast("int")).filter("slot > 0")
+    sites = run.roster.groupBy("website").agg(F.count_distinct("roster_id").alias("n"))
+    paths = F.array(*[F.lit(p) for p in PROBE_PATHS])
+    final = F.when(F.col("outcome").isin("ok", "skipped"), F.col("final_fetch_id"))
+    return v.join(sites, "website").groupBy(host_key(F.col("url")).alias("host_key"), lookup_key(F.col("url")).alias("lookup_key")).agg(
+        F.min(F.element_at(paths, F.col("slot"))).alias("path"),
+        F.sum("n").alias("sites"),
+        (F.sum("n") - 1).alias("saved_fetches"),
+        F.min("outcome").alias("outcome"), F.min("error_class").alias("error_class"), F.min(final).alias("final_fetch_id"),
+    )
+
+
 def homepage_outcomes_by_host(run: CrawlRun) -> DataFrame:
 
     sites = run.sites.select(

@@ -108,3 +108,17 @@ def test_hand_checked_numbers(spark, folder):
     assert rows(catalog.verified_fax_lookup(spark, folder)) == [
         (1, 1, FAX, True, True, 0, D, 16), (2, 3, "3605550177", False, False, None, None, None)]
     assert rows(catalog.score_precision(spark, folder)) == [(16, True, 2, 1, 1, 0, 0.5)]
+
+
+def test_conflicts_leave_out_a_site_that_only_contradicts_itself(spark, folder):
+    """Row 3 reports the fax too, but the only voice check of it is its own."""
+    assert rows(catalog.voice_fax_conflicts(spark, folder)) == [
+        (FAX, "fax", 1, D), (FAX, "fax", 2, D + "/"), (FAX, "fax", 5, D + "/contact"), (FAX, "voice", 3, S)]
+
+
+def test_probe_pages_shared_by_a_host(spark, folder):
+    got = {r.lookup_key: tuple(r)[2:] for r in catalog.host_probe_cache(spark, folder).collect()}
+    assert got[D + "/contact"] == ("/contact", 3, 2, "ok", None, 11)
+    assert got[D + "/staff"] == ("/staff", 3, 2, "error", "NotInSnapshot", None)
+    assert got[S + "/contact"] == ("/contact", 1, 0, "error", "HTTPError", None)
+    assert len(got) == 12 and sum(r[1] for r in got.values()) == 24
