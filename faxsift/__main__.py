@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 
+from faxsift.operators.archive import add_fetches
 from faxsift.plans import jobs
 from faxsift.session import build_session
 
@@ -32,6 +33,28 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--csv-out", default=None, help="also write the report as headed CSV in roster order")
     p.add_argument("--progress-out", default=None, help="also write the running counts at every checkpoint")
 
+    p = sub.add_parser("file-report", help="roster CSV files in; CSV report, progress counts and totals out")
+    p.add_argument("--roster", required=True, help="a file, a folder or a pattern of headed CSV files")
+    p.add_argument("--fetches", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--website-column", default="WEBSITE")
+
+    p = sub.add_parser("send-list", help="the one line to fax for every roster row")
+    p.add_argument("--roster", required=True)
+    p.add_argument("--fetches", required=True)
+    p.add_argument("--verifications", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("crawl-plan", help="pages to fetch in the next crawl, in order per host")
+    p.add_argument("--roster", required=True)
+    p.add_argument("--fetches", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--pause-ms", type=int, default=500)
+
+    p = sub.add_parser("archive", help="add fetches to an archive that keeps each page body once")
+    p.add_argument("--fetches", required=True)
+    p.add_argument("--archive", required=True)
+
     p = sub.add_parser("snapshot", help="one stored response per lookup key")
     p.add_argument("--fetches", required=True)
     p.add_argument("--out", required=True)
@@ -68,6 +91,14 @@ def main(argv: list[str] | None = None) -> None:
     if a.job == "report":
         jobs.report_job(spark, a.roster, a.fetches, a.report_out, a.summary_out, a.website_column, a.as_of,
                         a.csv_out, a.progress_out)
+    elif a.job == "file-report":
+        jobs.file_report_job(spark, a.roster, a.fetches, a.out, a.website_column)
+    elif a.job == "send-list":
+        jobs.send_list_job(spark, a.roster, a.fetches, a.verifications, a.out)
+    elif a.job == "crawl-plan":
+        jobs.crawl_plan_job(spark, a.roster, a.fetches, a.out, a.pause_ms)
+    elif a.job == "archive":
+        add_fetches(spark.read.parquet(a.fetches), a.archive)
     elif a.job == "snapshot":
         jobs.snapshot_job(spark, a.fetches, a.out, a.as_of)
     elif a.job == "dedup":

@@ -41,6 +41,11 @@ def digits_of(number: Column) -> Column:
     return F.regexp_replace(number, NON_DIGIT, "")
 
 
+def distinct_words(text: Column, letters: str = r"\p{L}\p{M}") -> Column:
+    """The different words of a text, lower-cased: its longest runs of ``letters`` (a character class)."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(f"([{letters}]+)")), F.lower))
+
+
 def has_label(text: Column) -> Column:
     """True when the text holds 'fax' or 'facsimile' as a whole word."""
     return F.coalesce(text.rlike(LABEL), F.lit(False))

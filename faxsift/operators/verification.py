@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faxsift.functions.text import digits_of
+from faxsift.functions.text import digits_of, distinct_words
 from faxsift.session import stage_table
 
 
@@ -153,3 +153,16 @@ def voice_fax_conflicts(site_faxes: DataFrame, contact_numbers: DataFrame, verif
     checked = known.filter("voice = 1 AND all_fax > fax").select(*pair).join(contact_numbers.select(*pair, "url"), pair, "left")
     return reporting.withColumn("side", F.lit("fax")).unionByName(checked.withColumn("side", F.lit("voice"))).select(
         "digits", "side", "roster_id", "url")
+
+
+def label_word_evidence(contact_numbers: DataFrame, verifications: DataFrame) -> DataFrame:
+    """(word, fax, voice, fax_share): how often each word stands near checked fax and voice numbers.
+
+    A word counts once per number. A word cut off by the end of the context
+    counts as it stands. High shares suggest further labels for fax numbers.
+    """
+    checked = checked_pairs(verifications).filter(F.col("kind").isin("fax", "voice"))
+    near = contact_numbers.join(checked, ["roster_id", "digits"]).select("kind", F.explode(distinct_words(F.col("context"))).alias("word"))
+    return near.groupBy("word").agg(
+        F.count_if(F.col("kind") == "fax").alias("fax"), F.count_if(F.col("kind") == "voice").alias("voice"),
+    ).withColumn("fax_share", F.col("fax") / (F.col("fax") + F.col("voice")))

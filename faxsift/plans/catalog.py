@@ -13,11 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from faxsift.operators import crawl_stats, roster as rost, verification
+from faxsift.operators import archive, crawl_stats, roster as rost, verification
 from faxsift.operators import fetches as fx
-from faxsift.plans import export, history, incremental
+from faxsift.plans import export, followup, history, incremental
 from faxsift.plans import outputs as out
-from faxsift.session import shared_dir
+from faxsift.session import shared_dir, stage_table
 from faxsift.plans.crawl import CrawlRun
 from faxsift.sources.tables import read_table
 
@@ -417,3 +417,43 @@ def site_fax_history(spark, folder):
 def number_format_audit(spark, folder):
     """Per number spelling shape: matches, pages, distinct ranked numbers and accepted ones."""
     return out.number_format_audit(crawl_run(spark, folder))
+
+
+# ---- after the report --------------------------------------------------------
+def fax_send_list(spark, folder):
+    """The one line to fax for every roster row, written as a table and read back."""
+    lines = followup.fax_send_list(crawl_run(spark, folder), read_table(spark, folder, "fax_verifications"))
+    return stage_table(lines, "send_list")
+
+
+def next_crawl_plan(spark, folder):
+    """Every page the roster needs, once, in order per host; written for the fetcher and read back."""
+    return stage_table(followup.next_crawl_plan(crawl_run(spark, folder)), "crawl_plan")
+
+
+def site_identity_check(spark, folder):
+    """How much of each organisation's name its homepage title carries."""
+    return followup.site_identity_check(crawl_run(spark, folder))
+
+
+def label_word_evidence(spark, folder):
+    """For each word near hand-checked numbers: how often it marks a fax or a voice line."""
+    return verification.label_word_evidence(
+        out.site_contact_numbers(crawl_run(spark, folder)), read_table(spark, folder, "fax_verifications")
+    )
+
+
+def response_archive(spark, folder, root=None):
+    """Archive all fetches with each distinct body kept once, and list the bodies.
+
+    The newest crawl is added after the others, as it would be when it ends.
+    Fails if log and bodies together do not give back every fetch.
+    """
+    fetches = _fetches(spark, folder)
+    root = root or f"{shared_dir(spark).rstrip('/')}/archive-{uuid.uuid4().hex}"
+    newest = F.lit(fetches.agg(F.max("crawl_id")).first()[0])
+    for part in (F.col("crawl_id") < newest, F.col("crawl_id") == newest):
+        archive.add_fetches(fetches.filter(part), root)
+    if lost := archive.lost_fetches(fetches, root).take(5):
+        raise RuntimeError(f"the archive does not give back fetches {[r.fetch_id for r in lost]}")
+    return archive.archived_bodies(spark, root)

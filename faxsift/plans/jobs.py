@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from faxsift.operators import fetches as fx
 from faxsift.operators import roster as rost
 from faxsift.operators.ordering import with_position
-from faxsift.plans import history
+from faxsift.plans import followup, history
 from faxsift.plans import outputs as out
 from faxsift.plans.crawl import REPORT_COLUMNS, CrawlRun
 from faxsift.plans.export import CSV_COLUMNS
-from faxsift.sources.csv_files import read_headed_csv, write_report_csv
+from faxsift.session import stage_table
+from faxsift.sources.csv_files import SEED_COLUMN, load_roster_csv, read_headed_csv, read_report_csv, write_report_csv
 
 
 def read_roster(spark: SparkSession, path: str, website_column: str = "website") -> DataFrame:
@@ -60,6 +61,40 @@ def report_job(spark: SparkSession, roster_path: str, fetches_path: str, report_
     return report
 
 
+def file_report_job(spark: SparkSession, roster_files: str, fetches_path: str, out_dir: str,
+                    website_column: str = SEED_COLUMN) -> DataFrame:
+    """Report on every line of headed roster CSV files; returns the written report, numbered in file order.
+
+    Writes ``report`` (headed CSV in file order), ``progress`` (running counts at
+    every checkpoint) and ``totals`` under ``out_dir``. A file without the website
+    column stops the job before anything is written.
+    """
+    lines = load_roster_csv(spark, roster_files, website_column).withColumnRenamed("row_no", "roster_id")
+    report = stage_table(CrawlRun(lines, spark.read.parquet(fetches_path)).report, "report")
+    write_report_csv(report, f"{out_dir}/report", CSV_COLUMNS)
+    out.running_counts(report).write.mode("overwrite").parquet(f"{out_dir}/progress")
+    out.run_summary(report).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    written = read_report_csv(spark, f"{out_dir}/report", CSV_COLUMNS)
+    return written.select(F.col("position").alias("row_no"), *CSV_COLUMNS)
+
+
+def send_list_job(spark: SparkSession, roster_path: str, fetches_path: str, verifications_path: str,
+                  send_out: str) -> DataFrame:
+    """Write the one line to fax for every roster row."""
+    run = CrawlRun(read_roster(spark, roster_path), spark.read.parquet(fetches_path))
+    lines = followup.fax_send_list(run, spark.read.parquet(verifications_path))
+    lines.write.mode("overwrite").parquet(send_out)
+    return spark.read.parquet(send_out)
+
+
+def crawl_plan_job(spark: SparkSession, roster_path: str, fetches_path: str, plan_out: str,
+                   pause_ms: int = followup.PAUSE_MS) -> DataFrame:
+    """Write the pages to fetch in the next crawl, in order per host."""
+    run = CrawlRun(read_roster(spark, roster_path), spark.read.parquet(fetches_path))
+    followup.next_crawl_plan(run, pause_ms).write.mode("overwrite").parquet(plan_out)
+    return spark.read.parquet(plan_out)
+
+
 def snapshot_job(spark: SparkSession, fetches_path: str, snapshot_out: str, as_of=None) -> DataFrame:
     """Write the one-response-per-lookup-key snapshot."""
     fx.fetch_snapshot(spark.read.parquet(fetches_path), as_of).write.mode("overwrite").parquet(snapshot_out)

@@ -8,7 +8,6 @@ empty strings written bare, and spaces at either end of a field kept.
 from __future__ import annotations
 
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +39,9 @@ def read_headed_csv(spark: SparkSession, path: str, column: str) -> DataFrame:
     task; roster lists are small next to the crawl.
     """
     reader = lambda: spark.read.options(**CSV_DIALECT).option("multiLine", "true").option("mode", "PERMISSIVE")
-    files = spark.read.text(path).select(F.col("_metadata.file_path").alias("f")).distinct().collect()
+    files = spark.read.format("binaryFile").load(path).select("path").collect()
     tables = []
-    for file in sorted(unquote(r["f"]) for r in files) or [path]:
+    for file in sorted(r["path"] for r in files) or [path]:
         names = reader().csv(file).columns
         if column not in names:
             raise ValueError(f"column {column!r} not found in roster CSV {file}; columns found: {names}")

@@ -49,3 +49,18 @@ def test_read_roster_from_csv_numbers_rows_in_file_order(spark):
         f.write("WEBSITE,ORG\nhttp://a.example,A\n\n b.example ,B\n,C\n")
     rows = [tuple(r) for r in jobs.read_roster(spark, path, "WEBSITE").orderBy("roster_id").collect()]
     assert rows == [(1, "http://a.example", ""), (2, " b.example ", ""), (3, None, "")]
+
+
+def test_file_report_reads_each_file_by_its_own_header(spark, tiny, tmp_path):
+    """Made-up roster files: the second names its columns in another order, the third lacks the website."""
+    (tmp_path / "a.csv").write_text('WEBSITE,ORG\n"","No ""site"""\nhttp://nowhere.example,A\n')
+    (tmp_path / "b.csv").write_text("ORG,WEBSITE\nB,http://nowhere.example\n")
+    fetches, out = os.path.join(tiny, "crawl_fetches.parquet"), tmp_path / "out"
+    main(["file-report", "--roster", f"{tmp_path}/*.csv", "--fetches", fetches, "--out", str(out)])
+    lines = [r for f in sorted((out / "report").glob("part*")) for r in f.read_text().splitlines() if not r.startswith("website,")]
+    assert [r.split(",")[0] for r in lines] == ["", "http://nowhere.example", "http://nowhere.example"]
+    assert _set(spark.read.parquet(f"{out}/totals")) == _set(spark.read.parquet(f"{out}/progress").drop("checkpoint")) == [(3, 0, 3, 3)]
+    (tmp_path / "c.csv").write_text("NAME,TOWN\nC,X\n")
+    with pytest.raises(ValueError, match="NAME.*TOWN"):
+        jobs.file_report_job(spark, f"{tmp_path}/*.csv", fetches, str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()

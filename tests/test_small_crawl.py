@@ -27,9 +27,9 @@ ABOUT = "<p>We have a fax but no number</p>"
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("crawl"))
-    roster = [(1, "list", 1, "http://district.example", "D", "School District", T),
-              (2, "list", 2, "http://district.example/", "E", "Elementary", T),
-              (3, "list", 3, "http://school.example", "S", "Elementary", T), (4, "list", 4, None, "N", "Elementary", T),
+    roster = [(1, "list", 1, "http://district.example", "District Office, district", "School District", T),
+              (2, "list", 2, "http://district.example/", "E\u0301cole", "Elementary", T),
+              (3, "list", 3, "http://school.example", "School", "Elementary", T), (4, "list", 4, None, "N", "Elementary", T),
               (5, "list", 5, "http://district.example/lincoln", "L", "Elementary", T)]
     page = lambda i, url, html, status=200: (i, 1, url, status, "text/html", None, html, None, None, T, T)
     fetches = [page(10, "http://district.example/", DISTRICT), page(11, "http://district.example/contact", CONTACT),
@@ -122,3 +122,34 @@ def test_probe_pages_shared_by_a_host(spark, folder):
     assert got[D + "/staff"] == ("/staff", 3, 2, "error", "NotInSnapshot", None)
     assert got[S + "/contact"] == ("/contact", 1, 0, "error", "HTTPError", None)
     assert len(got) == 12 and sum(r[1] for r in got.values()) == 24
+
+
+def test_each_row_gets_one_line_and_each_line_one_fax(spark, folder):
+    """The shared fax was last checked as voice, so the district falls back to its other number."""
+    assert [tuple(r)[0:1] + tuple(r)[2:] for r in catalog.fax_send_list(spark, folder).orderBy("roster_id").collect()] == [
+        (1, "3605550199", None, 16, True), (2, "3605550199", None, 16, False), (3, "3605550177", "fax", 0, True),
+        (4, None, None, None, False), (5, "3605550199", None, 16, False)]
+
+
+def test_crawl_plan_fetches_each_page_once(spark, folder):
+    district = [(D + "/", D, 2), (D + "/lincoln", D + "/lincoln", 1)] + [(D + p, D + p, 3) for p in PROBES]
+    school = [(S + "/", S, 1)] + [(S + p, S + p, 1) for p in PROBES]
+    assert rows(catalog.next_crawl_plan(spark, folder)) == sorted(
+        (key, url, host, n, i + 1, 500 * i) for host, pages in (("district.example", district), ("school.example", school))
+        for i, (key, url, n) in enumerate(pages))
+
+
+def test_titles_that_carry_the_name(spark, folder):
+    assert rows(catalog.site_identity_check(spark, folder), "roster_id", "site_title", "name_share", "missing_words") == [
+        (1, "District", 0.5, "office"), (2, "District", 0.0, "\u00e9cole"), (3, "School", 1.0, ""), (5, "", 0.0, "l")]
+
+
+def test_words_near_checked_numbers(spark, folder):
+    assert rows(catalog.label_word_evidence(spark, folder)) == [
+        ("contact", 1, 0, 1.0), ("district", 1, 0, 1.0), ("fax", 1, 1, 0.5), ("mail", 1, 0, 1.0), ("school", 0, 1, 0.0),
+        ("us", 1, 0, 1.0)]
+
+
+def test_archive_lists_each_body(spark, folder):
+    sizes = {10: DISTRICT, 11: CONTACT, 12: SCHOOL, 13: "busy", 14: ABOUT, 15: "<p>Lincoln</p>"}
+    assert rows(catalog.response_archive(spark, folder)) == [(i, 1, 1, len(body)) for i, body in sizes.items()]
