@@ -14,9 +14,37 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from faxsift.operators.archive import add_fetches
 from faxsift.plans import jobs
-from faxsift.session import build_session
+from faxsift.session import build_session, temporary_stages
+
+
+def _run(spark: SparkSession, a: argparse.Namespace) -> None:
+    if a.job == "report":
+        jobs.report_job(spark, a.roster, a.fetches, a.report_out, a.summary_out, a.website_column, a.as_of,
+                        a.csv_out, a.progress_out)
+    elif a.job == "file-report":
+        jobs.file_report_job(spark, a.roster, a.fetches, a.out, a.website_column)
+    elif a.job == "send-list":
+        jobs.send_list_job(spark, a.roster, a.fetches, a.verifications, a.out)
+    elif a.job == "crawl-plan":
+        jobs.crawl_plan_job(spark, a.roster, a.fetches, a.out, a.pause_ms)
+    elif a.job == "archive":
+        add_fetches(spark.read.parquet(a.fetches), a.archive)
+    elif a.job == "snapshot":
+        jobs.snapshot_job(spark, a.fetches, a.out, a.as_of)
+    elif a.job == "dedup":
+        jobs.fetch_dedup_job(spark, a.fetches, a.out)
+    elif a.job == "page-hits":
+        jobs.page_hits_job(spark, a.roster, a.fetches, a.out)
+    elif a.job == "validate-roster":
+        jobs.roster_validation_job(spark, a.roster, a.usable_out, a.quarantine_out, a.website_column)
+    elif a.job == "gaps":
+        jobs.snapshot_gaps_job(spark, a.roster, a.fetches, a.out)
+    elif a.job == "resume":
+        jobs.resume_frontier_job(spark, a.roster, a.fetches, a.batches, a.out)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -88,29 +116,8 @@ def main(argv: list[str] | None = None) -> None:
 
     a = parser.parse_args(argv)
     spark = build_session()
-    if a.job == "report":
-        jobs.report_job(spark, a.roster, a.fetches, a.report_out, a.summary_out, a.website_column, a.as_of,
-                        a.csv_out, a.progress_out)
-    elif a.job == "file-report":
-        jobs.file_report_job(spark, a.roster, a.fetches, a.out, a.website_column)
-    elif a.job == "send-list":
-        jobs.send_list_job(spark, a.roster, a.fetches, a.verifications, a.out)
-    elif a.job == "crawl-plan":
-        jobs.crawl_plan_job(spark, a.roster, a.fetches, a.out, a.pause_ms)
-    elif a.job == "archive":
-        add_fetches(spark.read.parquet(a.fetches), a.archive)
-    elif a.job == "snapshot":
-        jobs.snapshot_job(spark, a.fetches, a.out, a.as_of)
-    elif a.job == "dedup":
-        jobs.fetch_dedup_job(spark, a.fetches, a.out)
-    elif a.job == "page-hits":
-        jobs.page_hits_job(spark, a.roster, a.fetches, a.out)
-    elif a.job == "validate-roster":
-        jobs.roster_validation_job(spark, a.roster, a.usable_out, a.quarantine_out, a.website_column)
-    elif a.job == "gaps":
-        jobs.snapshot_gaps_job(spark, a.roster, a.fetches, a.out)
-    elif a.job == "resume":
-        jobs.resume_frontier_job(spark, a.roster, a.fetches, a.batches, a.out)
+    with temporary_stages(spark):
+        _run(spark, a)
 
 
 if __name__ == "__main__":

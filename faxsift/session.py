@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,10 @@ DEFAULT_CONF = {
 }
 
 
+# Folders that stage_table made in this process.
+_STAGED: list[str] = []
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf) -> SparkSession:
     """A session with the job settings; arguments override them.
 
@@ -82,6 +88,24 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     writes to a new folder, so nothing existing is overwritten.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}/{label}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    folder = f"{shared_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    _STAGED.append(folder)
+    df.write.mode("errorifexists").parquet(f"{folder}/{label}")
+    return spark.read.parquet(f"{folder}/{label}")
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends.
+
+    For jobs that write their results elsewhere: a DataFrame that still reads a
+    staged table cannot be used afterwards.
+    """
+    before = len(_STAGED)
+    try:
+        yield
+    finally:
+        for folder in _STAGED[before:]:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        del _STAGED[before:]

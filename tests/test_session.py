@@ -8,7 +8,7 @@ import sys
 
 import pyspark
 
-from faxsift.session import shared_dir, stage_table
+from faxsift.session import shared_dir, stage_table, temporary_stages
 
 
 def test_stage_table_writes_a_new_folder_under_the_checkpoint_dir(spark):
@@ -35,3 +35,14 @@ def test_submitted_settings_survive(tmp_path):
         [submit, "--master", "local[2]", "--conf", "spark.sql.shuffle.partitions=2000", "--conf", "spark.ui.enabled=false", str(program)],
         env=os.environ | {"PYTHONPATH": root, "PYSPARK_PYTHON": sys.executable}, capture_output=True, text=True, timeout=120)
     assert "GOT local[2] 2000 UTC" in done.stdout, done.stderr[-2000:]
+
+
+def test_stages_of_a_finished_job_are_removed(spark):
+    outside = stage_table(spark.range(3), "outside")
+    with temporary_stages(spark):
+        inside = stage_table(spark.range(5), "inside")
+        assert inside.count() == 5
+        folder = inside.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+        assert os.path.exists(folder)
+    assert not os.path.exists(folder)
+    assert outside.count() == 3
