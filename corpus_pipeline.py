@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faxsift.llm import decontamination, exact_dedup, language_id, packing, queries, simhash
 from faxsift.llm.id_sets import rows_with_ids
-from faxsift.session import build_session, stage_table
+from faxsift.session import build_session, stage_table, temporary_stages
 from faxsift.sources.tables import read_table
 
 # Below this posterior no language is likelier than all others together.
@@ -84,4 +84,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    session = build_session()
+    with temporary_stages(session):
+        run(session, sys.argv[1]).write.parquet(sys.argv[2])
