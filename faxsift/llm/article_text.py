@@ -5,7 +5,9 @@ many characters as it has outside links, and parts of the page that are never
 the article (menus, footers, forms, adverts, comments and so on) leave empty
 lines. Sums over a sliding window of lines then surge where the article begins
 and dive where it ends; the lines between are its text. When the markup names
-the article's element, only the lines inside it have weight.
+the article's element, only the lines inside it have weight, and short lines
+there are text too. Otherwise small stretches of text count only if they share
+the element of the largest one, as the parts around an advert do.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,6 +55,8 @@ HEADER_WORDS = {"header", "head"}
 # These say that an element goes with such a part, not that it is one.
 RELATION_WORDS = {"has", "with", "no", "without", "layout", "wrapper"}
 ARTICLE_WORDS = {"article", "articlebody", "post", "entry", "story", "content", "main", "maincontent"}
+# A stretch of text may lie in one of these alone; the article is what is around it.
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre"}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -99,7 +104,7 @@ def _classify(tag: str, attrs: str, in_article: bool) -> tuple[bool, int]:
 
 
 def page_lines(page: str) -> tuple[list[Line], list[tuple[int, int, int]]]:
-    """A page's lines, and (rank, first line, end line) of the elements that may be the article."""
+    """A page's lines, and (rank, first line, end line) of the elements that may be or hold the article."""
     lines, spans = [Line()], []
     stack: list[Element] = []
     opened: dict[str, int] = {}
@@ -121,8 +126,9 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[int, int, int]]]:
         asides -= gone.aside
         links -= gone.tag == "a"
         articles -= gone.rank == 3
-        if gone.rank:
-            spans.append((gone.rank, gone.first_line, len(lines)))
+        if gone.rank or gone.tag in ("td", "th") or gone.tag not in INLINE | PARAGRAPHS:
+            # An empty last line belongs to what follows.
+            spans.append((gone.rank, gone.first_line, len(lines) - (not lines[-1].parts)))
 
     while found := MARKUP.search(page, at):
         add(page[at:found.start()])
@@ -183,18 +189,29 @@ def text_stretches(weights: list[int], least: int) -> list[tuple[int, int]]:
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, two line breaks between them."""
     lines, spans = page_lines(page or "")
-    size = lambda first, end: sum(line.plain + line.linked for line in lines[first:end])
-    rank, _, first, end = max(((rank, size(a, b), a, b) for rank, a, b in spans if size(a, b)), default=(0, 0, 0, len(lines)))
-    if rank == 3:
-        # The element itself says where the article ends, so every line in it counts.
-        weights, least = [line.plain + line.linked for line in lines[first:end]], 1
-    else:
-        weights = [line.plain for line in lines[first:end]]
+    sums = [0, *accumulate(line.plain + line.linked for line in lines)]
+    rank, _, first, end = max(((rank, sums[b] - sums[a], a, b) for rank, a, b in spans if rank and sums[b] > sums[a]),
+                              default=(0, 0, 0, len(lines)))
+    lines = lines[first:end]
+    if rank:
+        # The element itself says where the article ends, so what was left out inside it leaves no gap.
+        lines = [line for line in lines if line.plain + line.linked]
+    if rank < 3:
+        weights = [line.plain for line in lines]
         least = min(SURGE_CHARS, max(1, max(sum(weights[i:i + WINDOW_LINES]) for i in range(len(weights))) // 2))
-    stretches = text_stretches(weights, least)
-    largest = max((sum(weights[a:b]) for a, b in stretches), default=0)
-    blocks = [" ".join("".join(line.parts).split()) for a, b in stretches if rank == 3 or 5 * sum(weights[a:b]) >= largest
-              for line in lines[first + a:first + b]]
+        stretches = text_stretches(weights, least)
+        if rank:
+            kept = {i for a, b in stretches for i in range(a, b)}
+            lines = [line for i, line in enumerate(lines) if i in kept or line.plain > line.linked]
+        elif stretches:
+            largest, start, stop = max((sum(weights[a:b]), a, b) for a, b in stretches)
+            while not weights[stop - 1]:
+                stop -= 1
+            _, first, end = min(((b - a, a, b) for _, a, b in spans if a <= start and stop <= b), default=(0, 0, len(lines)))
+            lines = [line for a, b in stretches if first <= a < end or 5 * sum(weights[a:b]) >= largest for line in lines[a:b]]
+        else:
+            lines = []
+    blocks = [" ".join("".join(line.parts).split()) for line in lines]
     return "\n\n".join(b for b in blocks if b)
 
 

@@ -108,6 +108,19 @@ def test_main_text_without_and_with_an_article_element():
     assert main_text(PAGE % f"<article>{BODY}<p>End</p></article>") == TEXT + "\n\nEnd"
 
 
+@pytest.mark.parametrize("box", ["<main>%s</main>", '<div class="content">%s</div>', "<div>%s</div>"])
+def test_an_advert_inside_the_article_cuts_nothing_off(box):
+    long, closing = ["A sentence of the story. " * 40] * 3, ["The closing words of the story. " * 8] * 2
+    parts = ["".join(f"<p>{p}</p>\n" for p in some) for some in (long, closing)]
+    page = f"<body>{box % '<div class=ad>Buy this now!</div>'.join(parts)}<div>Imprint</div></body>"
+    assert main_text(page) == "\n\n".join(p.strip() for p in long + closing)
+
+
+def test_a_short_title_above_a_share_bar_stays():
+    page = "<main><h1>Title</h1><p>A lead.</p><div class='share'>Share this</div>%s</main><p>Imprint</p>" % ("<p>%s</p>" % ("Text. " * 99) * 3)
+    assert main_text(page).split("\n\n") == ["Title", "A lead."] + [("Text. " * 99).strip()] * 3
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, ""), (2, "u", "", ""), (3, None, "plain &eacute; text", "plain é text"), (None, "u", "<p>a<br>b <", "a b <"),
             (5, "u", "<nav>menu<article><p>Body</article>", "Body"), (5, "u", "<p>a <![foo[x]]> b</p><p cla", "a b"),
