@@ -52,9 +52,12 @@ ASIDE_WORDS = {
     "subscription", "tags", "teaser", "toolbar", "topbar", "widget",
 }
 HEADER_WORDS = {"header", "head"}
+# Parts that often hold more text than the article.
+LONG_ASIDE_WORDS = {"comment", "comments", "commentlist", "disqus", "respond", "consent", "cookie", "cookies", "gdpr", "related",
+                    "recommended", "footer", "copyright", "disclaimer"}
 # These say that an element goes with such a part, not that it is one.
 RELATION_WORDS = {"has", "with", "no", "without", "layout", "wrapper"}
-ARTICLE_WORDS = {"article", "articlebody", "post", "entry", "story", "content", "main", "maincontent"}
+ARTICLE_WORDS = {"article", "articlebody", "post", "hentry", "entry", "story", "content", "main", "maincontent"}
 # A stretch of text may lie in one of these alone; the article is what is around it.
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre"}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
@@ -71,21 +74,33 @@ class Line:
 @dataclass
 class Element:
     tag: str
-    aside: bool
+    # The share of the page's unlinked text that it may hold and still be an aside: 0 for none, 1 when it surely is one.
+    aside: float
     rank: int  # how surely it is the article: 0 not at all, 3 an article element
+    doubtful: bool  # an article element with a name like that of an aside
     first_line: int
+    at: int
+    read: int
 
 
-def _classify(tag: str, attrs: str, in_article: bool) -> tuple[bool, int]:
-    """Whether an element lies outside the article, and how surely it is the article."""
-    words, role, hidden, body = set(), "", False, False
+def _classify(tag: str, attrs: str, in_article: bool) -> tuple[float, int, bool]:
+    """``aside``, ``rank`` and ``doubtful`` of an element.
+
+    A name such as "sidebar" marks an aside. One that only contains such a word may
+    also tell a topic or a layout ("tag-search", "sidebar-right"), so it does not
+    count against an article element or another name that says article.
+    """
+    words, role, hidden, body, named, marked = set(), "", False, False, False, False
+    aside_words = ASIDE_WORDS if in_article else ASIDE_WORDS | HEADER_WORDS
     for name, *values in ATTRIBUTE.findall(attrs) if attrs else ():
         name, value = name.lower(), "".join(values)
         if name in ("class", "id"):
             for one in value.split():
-                split = {w.lower() for w in WORD.findall(one)} | {one.lower()}
+                split = {w.lower() for w in WORD.findall(one) if not w.isdigit()}
                 if not split & RELATION_WORDS:
-                    words |= split
+                    named |= one.lower() in ARTICLE_WORDS or bool(split) and split <= ARTICLE_WORDS
+                    marked |= one.lower() in aside_words or bool(split) and split <= aside_words
+                    words |= split | {one.lower()}
         elif name == "role":
             role = value.lower().strip()
         elif name == "style":
@@ -95,40 +110,55 @@ def _classify(tag: str, attrs: str, in_article: bool) -> tuple[bool, int]:
         else:
             hidden |= name == "hidden" or value.lower() == "true"
     if tag in ("html", "body"):
-        return False, 0
-    aside = hidden or tag in ASIDE_TAGS or role in ASIDE_ROLES or bool(words & ASIDE_WORDS)
-    aside |= not in_article and (tag == "header" or bool(words & HEADER_WORDS))
-    if aside and not (tag == "main" and not hidden):
-        return True, 0
-    return False, 3 if tag == "article" or body else 2 if tag == "main" or role == "main" else 1 if words & ARTICLE_WORDS else 0
+        return 0, 0, False
+    rank = 3 if tag == "article" or body else 2 if tag == "main" or role == "main" else 1 if words & ARTICLE_WORDS else 0
+    if hidden or tag in ASIDE_TAGS or tag != "main" and (role in ASIDE_ROLES or tag == "header" and not in_article):
+        return 1, rank, False
+    named |= body or rank == 2
+    if tag == "main" or not words & aside_words or named and not marked:
+        return 0, rank, False
+    if tag == "article" and not marked and not in_article:
+        return 0, rank, True
+    return 1 if marked and not named else 0.95 if words & LONG_ASIDE_WORDS else 0.5, rank, False
 
 
-def page_lines(page: str) -> tuple[list[Line], list[tuple[int, int, int]]]:
-    """A page's lines, and (rank, first line, end line) of the elements that may be or hold the article."""
+def page_lines(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[Line], list[tuple[int, bool, int, int]]]:
+    """A page's lines, and (rank, doubtful, first line, end line) of the elements that may be or hold the article.
+
+    Elements that begin at the offsets ``spared`` are no asides. Without any, those
+    that hold too much of the page's text for an aside are found and spared.
+    """
     lines, spans = [Line()], []
     stack: list[Element] = []
     opened: dict[str, int] = {}
-    asides = links = articles = 0
-    at = 0
+    asides = sure_asides = links = articles = 0
+    at = read = 0  # read: unlinked characters so far outside sure asides
+    too_long: list[tuple[float, int, int]] = []
 
     def add(text: str) -> None:
-        if text and not asides:
+        nonlocal read
+        if text and not sure_asides:
             text = html.unescape(text)
-            lines[-1].parts.append(text)
             size = len("".join(text.split()))
-            lines[-1].linked += size if links else 0
-            lines[-1].plain += 0 if links else size
+            read += 0 if links else size
+            if not asides:
+                lines[-1].parts.append(text)
+                lines[-1].linked += size if links else 0
+                lines[-1].plain += 0 if links else size
 
     def close() -> None:
-        nonlocal asides, links, articles
+        nonlocal asides, sure_asides, links, articles
         gone = stack.pop()
         opened[gone.tag] -= 1
-        asides -= gone.aside
+        asides -= gone.aside > 0
+        sure_asides -= gone.aside == 1
         links -= gone.tag == "a"
         articles -= gone.rank == 3
         if gone.rank or gone.tag in ("td", "th") or gone.tag not in INLINE | PARAGRAPHS:
             # An empty last line belongs to what follows.
-            spans.append((gone.rank, gone.first_line, len(lines) - (not lines[-1].parts)))
+            spans.append((gone.rank, gone.doubtful, gone.first_line, len(lines) - (not lines[-1].parts)))
+        if 0 < gone.aside < 1:
+            too_long.append((gone.aside, read - gone.read, gone.at))
 
     while found := MARKUP.search(page, at):
         add(page[at:found.start()])
@@ -153,8 +183,11 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[int, int, int]]]:
                     close()
                 close()
             continue
-        aside, rank = _classify(tag, found["attrs"], articles > 0)
-        if rank >= 2 and asides:
+        aside, rank, doubtful = _classify(tag, found["attrs"], articles > 0)
+        if aside < 1 and found.start() in spared:
+            aside = 0
+        rank = 0 if aside else rank
+        if rank >= 2 and asides and not doubtful:
             # The article never begins inside a menu: that one was not closed.
             while asides and stack[-1].tag not in ("article", "main") and not any(e.tag == "article" for e in stack):
                 close()
@@ -162,15 +195,17 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[int, int, int]]]:
             close()  # these do not nest
         if aside and not asides:
             lines += [Line() for _ in range(1 if tag == "aside" or articles else WINDOW_LINES)] + [Line()]
-        stack.append(Element(tag, aside, rank, len(lines) - 1))
+        stack.append(Element(tag, aside, rank, doubtful, len(lines) - 1, found.start(), read))
         opened[tag] = opened.get(tag, 0) + 1
-        asides += aside
+        asides += aside > 0
+        sure_asides += aside == 1
         links += tag == "a"
         articles += rank == 3
     add(CUT_TAG.sub("", page[at:]))
     while stack:
         close()
-    return lines, spans
+    spare = frozenset(start for share, held, start in too_long if held > share * read)
+    return page_lines(page, spare) if spare and not spared else (lines, spans)
 
 
 def text_stretches(weights: list[int], least: int) -> list[tuple[int, int]]:
@@ -190,8 +225,9 @@ def main_text(page: str | None) -> str:
     """The article's blocks in page order, two line breaks between them."""
     lines, spans = page_lines(page or "")
     sums = [0, *accumulate(line.plain + line.linked for line in lines)]
-    rank, _, first, end = max(((rank, sums[b] - sums[a], a, b) for rank, a, b in spans if rank and sums[b] > sums[a]),
-                              default=(0, 0, 0, len(lines)))
+    rank, _, first, end = max(
+        ((1 if doubtful and 2 * (sums[b] - sums[a]) < sums[-1] else rank, sums[b] - sums[a], a, b)
+         for rank, doubtful, a, b in spans if rank and sums[b] > sums[a]), default=(0, 0, 0, len(lines)))
     lines = lines[first:end]
     if rank:
         # The element itself says where the article ends, so what was left out inside it leaves no gap.
@@ -207,7 +243,7 @@ def main_text(page: str | None) -> str:
             largest, start, stop = max((sum(weights[a:b]), a, b) for a, b in stretches)
             while not weights[stop - 1]:
                 stop -= 1
-            _, first, end = min(((b - a, a, b) for _, a, b in spans if a <= start and stop <= b), default=(0, 0, len(lines)))
+            _, first, end = min(((b - a, a, b) for *_, a, b in spans if a <= start and stop <= b), default=(0, 0, len(lines)))
             lines = [line for a, b in stretches if first <= a < end or 5 * sum(weights[a:b]) >= largest for line in lines[a:b]]
         else:
             lines = []

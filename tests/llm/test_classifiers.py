@@ -121,6 +121,24 @@ def test_a_short_title_above_a_share_bar_stays():
     assert main_text(page).split("\n\n") == ["Title", "A lead."] + [("Text. " * 99).strip()] * 3
 
 
+@pytest.mark.parametrize("box", [
+    'article class="post category-social"', 'article class="category-social"', 'div class="post tag-search"',
+    'div class="content sidebar-right"', 'div class="page sidebar-right"'])
+def test_a_topic_or_layout_in_a_name_does_not_hide_the_article(box):
+    story = ["The story begins here. " * 9, "It ends here. " * 9]
+    page = f"""<body><nav>Menu</nav><{box}>{''.join(f'<p>{p}</p>' for p in story)}<div class="ad-box">Buy this now!</div></{box.split()[0]}>
+<div class="comments-area">{'<article class="comment-body"><p>I have read it.</p></article>' * 2}</div></body>"""
+    assert main_text(page) == "\n\n".join(p.strip() for p in story)
+    assert main_text(f'<div id="sticky-footer">{page}</div>') == main_text(page)
+
+
+def test_long_comments_and_teasers_do_not_replace_the_article():
+    story, other = "The story in full. " * 9, "<p>%s</p>" % ("Somebody else's words. " * 30)
+    for aside in ('div class="comment-list"', 'div class="sidebar"', 'article class="comment"', 'div class="site-footer"'):
+        assert main_text(f"<div class='content'><p>{story}</p></div><{aside}>{other}</{aside.split()[0]}>") == story.strip()
+    assert main_text(f"<div class='content'>{other}</div><article class='teaser-card'>{story}</article>") == other[3:-4].strip()
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, ""), (2, "u", "", ""), (3, None, "plain &eacute; text", "plain é text"), (None, "u", "<p>a<br>b <", "a b <"),
             (5, "u", "<nav>menu<article><p>Body</article>", "Body"), (5, "u", "<p>a <![foo[x]]> b</p><p cla", "a b"),
