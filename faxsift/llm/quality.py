@@ -98,7 +98,7 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 
 FEATURE_BITS = 14
 SHAPE_ORDERS = (1, 2, 3)
-# The scorer learns from about this many texts, chosen by a hash of their ids.
+# The scorer learns from about this many texts, chosen by a hash of id and text; repeated rows count once.
 TRAINING_TEXTS = 10_000
 
 
@@ -174,9 +174,12 @@ def learn_quality(docs: DataFrame) -> QualityModel:
     counts = np.array([r["count"] for r in combinations])
     good = label_model(np.array([r["votes"] for r in combinations]), counts)
     weak = {tuple(r["votes"]): float(p) for r, p in zip(combinations, good)}
-    part = min(1.0, TRAINING_TEXTS / counts.sum())
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(part * (1 << 30))).select("text")
-    rows = sample.mapInArrow(_training_rows, "votes array<int>, features binary, values binary").collect()
+    key = F.xxhash64("doc_id", "text")
+    part = 1.0
+    if counts.sum() > TRAINING_TEXTS:
+        part = min(1.0, TRAINING_TEXTS / docs.select(F.approx_count_distinct(key, 0.02)).first()[0])
+    sample = docs.filter(F.pmod(key, F.lit(1 << 30)) < int(part * (1 << 30))).select("doc_id", "text").distinct()
+    rows = sample.select("text").mapInArrow(_training_rows, "votes array<int>, features binary, values binary").collect()
     rows.sort(key=lambda r: (r["features"], r["values"]))
     if not rows:
         return QualityModel(weak, np.zeros(1 << FEATURE_BITS), 0.0)

@@ -82,14 +82,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     Rows without id or label are ignored; an id with both labels counts as
-    toxic. None when one of the classes has no text.
+    toxic, and one with several texts is learned from the first in text order.
+    None when one of the classes has no text.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TEXTS_PER_CLASS)
               for label in (0, 1)]
-    # At most two times TEXTS_PER_CLASS short rows, so no text is shuffled.
-    sample = stage_table(docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"), "sample")
+    # At most two times TEXTS_PER_CLASS short rows, so only the texts of the sample are shuffled. An id on many rows gives one text.
+    sample = stage_table(
+        docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+        .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "sample")
     texts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(texts) < 2:
         return None

@@ -75,6 +75,33 @@ def test_quality_tells_prose_from_junk(spark):
     assert all(0 <= r["score"] <= 1 and 0 <= r["weak_label"] <= 1 for r in got)
 
 
+@pytest.fixture
+def learned_from(monkeypatch):
+    """How many texts each model was fitted to."""
+    sizes = []
+    for module in (quality, toxicity):
+        def fit(rows, target, *rest, real=module.fit_logistic, **options):
+            sizes.append(len(target))
+            return real(rows, target, *rest, **options)
+        monkeypatch.setattr(module, "fit_logistic", fit)
+    return sizes
+
+
+def test_an_id_on_many_rows_gives_one_toxicity_text(spark, labelled, learned_from):
+    labels = labelled.filter("doc_id < 40").select("doc_id", "toxic")
+    many = spark.range(500).selectExpr("0L AS doc_id", "concat('text ', id) AS text")
+    toxicity.learn_toxicity(labelled.select("doc_id", "text").unionByName(many), labels)
+    assert learned_from == [40]
+
+
+def test_repeated_and_missing_ids_do_not_swell_the_quality_sample(spark, learned_from, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_TEXTS", 100)
+    docs = spark.range(1500).selectExpr(
+        "CASE WHEN id < 500 THEN id WHEN id < 1000 THEN 7 END AS doc_id", "concat('Some text ', if(id < 1250, id, 0)) AS text")
+    quality.learn_quality(docs)
+    assert 60 <= learned_from[0] <= 140
+
+
 def test_quality_of_nothing(no_docs):
     assert quality.score_quality(no_docs).count() == 0
 
