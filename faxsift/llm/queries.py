@@ -15,6 +15,7 @@ from faxsift.llm import (
     article_text,
     decontamination,
     exact_dedup,
+    fill_middle,
     language_id,
     packing,
     quality,
@@ -22,6 +23,7 @@ from faxsift.llm import (
     token_counts,
     token_files,
     toxicity,
+    whitening,
 )
 from faxsift.session import shared_dir
 from faxsift.sources.tables import read_table
@@ -101,3 +103,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_json, end_id=1)
     return token_files.describe_token_files(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight main directions of all embeddings, each scaled to variance one."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"), components=8)
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with the digest of what comes back."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_middle.restored_column(F.col("output"), F.col("form"), digest_only=True)
+    return made.select("*", restored.alias("restored_sha256")).drop("output")
