@@ -19,6 +19,7 @@ from faxsift.llm import (
     language_id,
     packing,
     quality,
+    repeated_passages,
     simhash,
     token_counts,
     token_files,
@@ -115,3 +116,9 @@ def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
     made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
     restored = fill_middle.restored_column(F.col("output"), F.col("form"), digest_only=True)
     return made.select("*", restored.alias("restored_sha256")).drop("output")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that stand elsewhere too."""
+    kept = repeated_passages.without_repeats(read_table(spark, folder, "documents"), length=200)
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
