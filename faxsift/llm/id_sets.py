@@ -9,7 +9,12 @@ from faxsift.session import stage_table
 
 
 def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids`` (a doc_id column, repeats allowed, null matches null).
+    """The rows of ``docs`` whose doc_id is in ``ids`` (a doc_id column, repeats allowed, null matches null)."""
+    return split_by_ids(docs, ids)[0]
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows whose doc_id is in ``ids``, as in ``rows_with_ids``, and all others.
 
     Sixty-four neighbouring ids become one row with a bit each. For ids without
     large gaps the set then takes half a byte per document, so up to tens of
@@ -23,4 +28,5 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     )
     chosen = F.expr("coalesce(shiftrightunsigned(bits, cast(doc_id & 63 as int)) & 1 = 1, true)")
     own = docs["doc_id"]
-    return docs.join(bits, F.shiftright(own, 6).eqNullSafe(bits["word"]) & chosen, "left_semi")
+    inside = F.shiftright(own, 6).eqNullSafe(bits["word"]) & chosen
+    return docs.join(bits, inside, "left_semi"), docs.join(bits, inside, "left_anti")

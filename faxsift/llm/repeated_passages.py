@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faxsift.llm import bwt
-from faxsift.llm.id_sets import rows_with_ids
+from faxsift.llm.id_sets import rows_with_ids, split_by_ids
 from faxsift.session import stage_table
 
 # Gram lengths of the first and of each further filing, as shares of the string length.
@@ -176,6 +176,11 @@ def _repeats_among(pieces: DataFrame, length: int, level: int) -> DataFrame:
         _repeats_in(texts.join(runs, "source"), length, level + 1).withColumnRenamed("source", "piece_id"))
 
 
+def _digest(column) -> F.Column:
+    """128 bits of SHA-256, which name a text. They travel with every run, so their size counts."""
+    return F.unhex(F.substring(F.sha2(column, 256), 1, 32))
+
+
 def _gram(length: int, level: int) -> int:
     return max(1, round(GRAM_SHARES[level] * length))
 
@@ -189,7 +194,7 @@ def _repeats_in(texts: DataFrame, length: int, level: int) -> DataFrame:
         substring(text, int(r.at + 1), r.starts + {length - 1}) as piece))""")
     pieces = stage_table(
         texts.select("source", "copies", F.explode(cut).alias("r")).select("source", "copies", "r.*")
-        .withColumn("piece_id", F.unhex(F.sha2("piece", 256))), "pieces")
+        .withColumn("piece_id", _digest("piece")), "pieces")
     found = _repeats_among(pieces, length, level)
     return (
         pieces.select("source", "piece_id", F.col("at").alias("from"))
@@ -212,7 +217,7 @@ def _joined(runs: list, length: int) -> list[tuple[int, int]]:
 def repeated_runs(docs: DataFrame, length: int = 200) -> DataFrame:
     """(source, runs) for each distinct text that holds a repeated string of ``length`` bytes.
 
-    ``docs`` has doc_id, source (the text's SHA-256) and text (bytes). Copies of
+    ``docs`` has doc_id, source (the text's digest) and text (bytes). Copies of
     a text all count as places. ``runs`` lists where such strings start, as
     (at, starts) for ``starts`` consecutive ones.
     """
@@ -241,8 +246,11 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     are copies of each other, whatever their ids. Other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    docs = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("source"), text.alias("text"))
-    found = docs.join(repeated_runs(docs, length), "source", "left")
+    docs = docs.select("doc_id", _digest(text).alias("source"), text.alias("text"))
+    runs = stage_table(repeated_runs(docs, length), "repeats")
+    # Only texts that lose something travel to their runs; the others stay where they are.
+    touched, whole = split_by_ids(docs, docs.select("doc_id", "source").join(runs, "source", "left_semi").select("doc_id"))
+    found = touched.join(runs, "source", "left").unionByName(whole, allowMissingColumns=True)
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, runs in batches:
