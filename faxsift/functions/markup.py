@@ -14,7 +14,8 @@ Rules, in document order:
 - the title is the first title element's single non-empty text piece,
   stripped, else the first h1's stripped pieces joined with no separator;
 - every ``a`` element with an href gives one anchor with its stripped href
-  and its stripped pieces joined by one space.
+  and its stripped pieces joined by one space;
+- markup that the page's end cuts off is text.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -67,10 +69,9 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
-        self.links: list[list] = []  # [href, [pieces]]
+        self.links: list[list] = []  # [href, first piece, end piece]
         self.open: list[_Element] = []
         self.open_tags: Counter[str] = Counter()
-        self.open_anchors: list[list] = []
         self.hidden = 0
         self.buffer: list[str] = []
         self.title_seen = False
@@ -79,6 +80,8 @@ class PageParser(HTMLParser):
         self.h1_seen = False
         self.h1_open = 0
         self.h1_pieces: list[str] = []
+        self.last_end: int | None = None  # of any markup, once the whole page is known
+        self.comments_end = True
 
     # Text is buffered so that adjacent data events form one piece.
     def handle_data(self, data: str) -> None:
@@ -99,8 +102,6 @@ class PageParser(HTMLParser):
         self.pieces.append(piece)
         if self.h1_open:
             self.h1_pieces.append(piece)
-        for anchor in self.open_anchors:
-            anchor[1].append(piece)
 
     def _markup(self) -> None:
         self._flush()
@@ -118,9 +119,8 @@ class PageParser(HTMLParser):
                 if name == "href":
                     href = value if value is not None else ""
             if href is not None:
-                anchor = [href.strip(), []]
+                anchor = [href.strip(), len(self.pieces), None]
                 self.links.append(anchor)
-                self.open_anchors.append(anchor)
         is_title = tag == "title" and not self.title_seen
         if is_title:
             self.title_seen = True
@@ -153,7 +153,7 @@ class PageParser(HTMLParser):
     def _close(self, el: _Element) -> None:
         self.open_tags[el.tag] -= 1
         if el.anchor is not None:
-            self.open_anchors.pop()
+            el.anchor[2] = len(self.pieces)
         if el.tag in HIDDEN_ELEMENTS:
             self.hidden -= 1
         if el.is_title:
@@ -184,7 +184,38 @@ class PageParser(HTMLParser):
             self._markup()
             return end + 1
 
+    # The library tries every "<" of an unfinished end anew, each time up to the
+    # end of the page. These overrides give the same text in one step.
+    def _cut_off(self, i: int) -> int:
+        """Take the rest as text if no markup can end after ``i``; the position reached, else 0."""
+        if self.last_end is None or i <= self.last_end:
+            return 0
+        if not self.cdata_elem:
+            self.handle_data(unescape(self.rawdata[i:]))
+        return len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        return self._cut_off(i) or super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        return self._cut_off(i) or super().parse_endtag(i)
+
+    def parse_pi(self, i: int) -> int:
+        return self._cut_off(i) or super().parse_pi(i)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._cut_off(i) or super().parse_html_declaration(i)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        if end := self._cut_off(i):
+            return end
+        end = super().parse_comment(i, report) if self.comments_end else -1
+        # After a comment without an end, no later one has an end either.
+        self.comments_end = end >= 0
+        return end
+
     def finish(self) -> tuple[str, str, list[dict]]:
+        self.last_end = self.rawdata.rfind(">")
         self.close()
         self._flush()
         text = " ".join(self.pieces)
@@ -194,7 +225,7 @@ class PageParser(HTMLParser):
             title = items[0].strip()
         else:
             title = "".join(self.h1_pieces)
-        links = [{"href": href, "anchor_text": " ".join(p)} for href, p in self.links]
+        links = [{"href": href, "anchor_text": " ".join(self.pieces[a:b])} for href, a, b in self.links]
         return text, title, links
 
 

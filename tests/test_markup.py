@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import time
+from html.parser import HTMLParser
 
-from faxsift.functions.markup import parse_html
+import pytest
+
+from faxsift.functions.markup import PageParser, parse_html
 
 
 # The markup below is made up for the test.
@@ -66,3 +69,25 @@ def test_many_unclosed_tags_take_linear_time():
     text, _, _ = parse_html("<li>x</b>" * 20_000 + "<a href='/y'>z</a>")
     assert text.count("x") == 20_000
     assert time.process_time() - start < 2
+
+
+@pytest.mark.parametrize("cut", ["<a ", "<!--", "</b", "<!-- > ", "<a href='x", "<? ", "<!x ", "&amp;<", "<script>a</script ", "</a b"])
+def test_unfinished_markup_takes_linear_time(cut):
+    page = "<title>T</title><p>Fax <a href='/x'>x</a></p>"
+
+    class Plain(PageParser):
+        """Leaves unfinished markup to the library."""
+        _cut_off = lambda self, i: 0
+        parse_comment = HTMLParser.parse_comment
+
+    plain = Plain()
+    plain.feed(page + cut * 50)
+    assert parse_html(page + cut * 50) == plain.finish()
+    start = time.process_time()
+    parse_html(page + cut * 100_000)
+    assert time.process_time() - start < 3
+
+
+def test_anchors_that_are_never_closed():
+    _, _, links = parse_html("<a href='1'>one <b>two</b><a href='2'>three</a> four")
+    assert links == [{"href": "1", "anchor_text": "one two three four"}, {"href": "2", "anchor_text": "three"}]
