@@ -14,7 +14,6 @@ the benchmark is very large; further blocks search the documents again.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from itertools import repeat
@@ -142,49 +141,40 @@ class Searcher:
                 for d, (a, n) in enumerate(zip(first, sizes))]
 
 
-FOUND = "struct<words:bigint,hit:binary,items:array<bigint>>"
+FOUND = "struct<n_words:bigint,n_hit:bigint,hit:binary,items:array<bigint>>"
+FOUND_TYPE = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("hit", pa.binary()), ("items", pa.list_(pa.int64()))])
 
 
-def _search_column(text, searcher):
-    """What ``Searcher.search`` finds in a text column; ``searcher`` is a broadcast one."""
-    kind = pa.struct([("words", pa.int64()), ("hit", pa.binary()), ("items", pa.list_(pa.int64()))])
+def _with_earlier(found: tuple[int, bytes, list[int]], earlier: dict | None) -> dict:
+    """One text's finds, added to those of earlier benchmark blocks."""
+    n, hit, items = found
+    if earlier and earlier["hit"]:
+        bits = np.frombuffer(earlier["hit"], np.uint8)
+        hit = (np.frombuffer(hit, np.uint8) | bits).tobytes() if hit else earlier["hit"]
+        items = set(items) | set(earlier["items"])
+    n_hit = int(np.bitwise_count(np.frombuffer(hit, np.uint8)).sum()) if hit else 0
+    return {"n_words": n, "n_hit": n_hit, "hit": hit, "items": sorted(items, key=str)}
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
+
+def _search_column(searcher, text, earlier):
+    """What ``Searcher.search`` finds in a text column; ``searcher`` is a broadcast one.
+
+    ``earlier`` holds the finds of earlier blocks or nulls, and is included. Everything
+    happens in one Python step, so that a task never keeps two workers.
+    """
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, known in batches:
             rows, some, size = [], [], 0
-            for value in column.cast(pa.binary()):
+            for value in texts.cast(pa.binary()):
                 some.append(value.as_py() or b"")
                 size += len(some[-1])
                 if size > 6 * WORDS_PER_STEP:
                     rows += searcher.value.search(some)
                     some, size = [], 0
             rows += searcher.value.search(some)
-            yield pa.array([{"words": n, "hit": hit, "items": items} for n, hit, items in rows], kind)
-
-    return F.arrow_udf(run, FOUND)(text)
-
-
-def _merge(columns: list):
-    """Digest of the finds of all blocks: words, words hit, and items."""
-    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()),
-                      ("items_sha256", pa.string()), ("items", pa.list_(pa.int64()))])
-
-    def run(*blocks: pa.Array) -> pa.Array:
-        out = []
-        for finds in zip(*(b.to_pylist() for b in blocks)):
-            n = finds[0]["words"]
-            hit = np.zeros(n, np.uint8)
-            items = sorted({i for f in finds for i in f["items"]}, key=str)
-            for f in finds:
-                if f["hit"]:
-                    hit |= np.unpackbits(np.frombuffer(f["hit"], np.uint8), count=n)
-            out.append({"n_words": n, "n_hit": int(hit.sum()), "n_items": len(items), "items": items,
-                        "items_sha256": hashlib.sha256(",".join(map(str, items)).encode()).hexdigest()})
-        return pa.array(out, kind)
+            yield pa.array([_with_earlier(found, before) for found, before in zip(rows, known.to_pylist())], FOUND_TYPE)
 
-    return F.arrow_udf(
-        run, "struct<n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,items:array<bigint>>"
-    )(*columns)
+    return F.arrow_udf(run, FOUND)(text, earlier)
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
@@ -213,15 +203,19 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, name: str, window
     count once.
     """
     spark = docs.sparkSession
-    columns = []
-    for block in _benchmark_blocks(benchmark):
-        if columns:
+    found, earlier = f"found_{uuid.uuid4().hex}", F.lit(None).cast(FOUND)
+    for number, block in enumerate(_benchmark_blocks(benchmark)):
+        if number:
             # Write down the earlier finds, so that executors hold one block's tables at a time.
             docs = stage_table(docs, "searched")
-        columns.append(f"found_{uuid.uuid4().hex}")
         searcher = spark.sparkContext.broadcast(Searcher(block, window_words))
-        docs = docs.withColumn(columns[-1], _search_column(F.col("text"), searcher))
-    return docs.withColumn(name, _merge([F.col(c) for c in columns])).drop(*columns)
+        docs = docs.withColumn(found, _search_column(searcher, F.col("text"), earlier))
+        earlier = F.col(found)
+    items = F.col(f"{found}.items")
+    digest = F.struct(
+        F.col(f"{found}.n_words"), F.col(f"{found}.n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items.cast("array<string>"), ","), 256).alias("items_sha256"), items.alias("items"))
+    return docs.withColumn(name, digest).drop(found)
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:

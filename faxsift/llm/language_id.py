@@ -21,7 +21,10 @@ ORDERS = (1, 2, 3)
 BUCKET_BITS = 16
 SMOOTHING = 0.5
 UNKNOWN = "und"
-MAX_LANGUAGES = 2_000
+# Languages whose counts one task holds before it sends them on.
+LANGUAGES_HELD = 64
+# Log-probabilities looked up at a time while scoring.
+WEIGHTS_PER_STEP = 2_000_000
 
 
 @dataclass
@@ -34,21 +37,37 @@ class LanguageModel:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, bucket, n) of one task's texts; bucket -1 counts the texts."""
     counts: dict[str, np.ndarray] = {}
+
+    def used() -> Iterator[pa.RecordBatch]:
+        for lang, total in counts.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(at)), pa.array(np.where(at == 1 << BUCKET_BITS, -1, at).astype(np.int32)),
+                 pa.array(total[at])], ["lang", "bucket", "n"])
+        counts.clear()
+
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
         texts = batch.column("text")
         for lang in set(langs):
+            if len(counts) == LANGUAGES_HELD and lang not in counts:
+                yield from used()
             total = counts.setdefault(lang, np.zeros((1 << BUCKET_BITS) + 1, np.int64))
             own = np.flatnonzero(langs == lang)
             total[-1] += len(own)
             for points, _, _ in text_blocks((texts[int(i)].as_py().lower() for i in own), max(ORDERS) - 1):
                 for buckets in hashed_ngrams(points, ORDERS, BUCKET_BITS):
                     total[:-1] += np.bincount(buckets[points > 0], minlength=1 << BUCKET_BITS)
-    for lang, total in counts.items():
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(used)), pa.array(np.where(used == 1 << BUCKET_BITS, -1, used).astype(np.int32)),
-             pa.array(total[used])], ["lang", "bucket", "n"])
+    yield from used()
+
+
+def _packed_weights(table: pa.Table) -> pa.Table:
+    """One language's texts, and the log-probabilities of the buckets it uses; bucket -1 stands for all others."""
+    buckets, n = table["bucket"].to_numpy(), table["n"].to_numpy()
+    texts, grams = int(n[buckets < 0].sum()), np.where(buckets < 0, 0, n)
+    weights = np.log((grams + SMOOTHING) / (grams.sum() + SMOOTHING * (1 << BUCKET_BITS))).astype("<f4")
+    return pa.table({"lang": table["lang"][:1], "texts": [texts], "buckets": pa.array([buckets.astype("<i4").tobytes()], pa.binary()),
+                     "weights": pa.array([weights.tobytes()], pa.binary())})
 
 
 def train(labelled: DataFrame) -> LanguageModel:
@@ -56,16 +75,15 @@ def train(labelled: DataFrame) -> LanguageModel:
     counted = (
         labelled.select("text", "lang").dropna().mapInArrow(_count_ngrams, "lang string, bucket int, n bigint")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-        .groupBy("lang").agg(F.collect_list("bucket").alias("bucket"), F.collect_list("n").alias("n"))
+        .groupBy("lang").applyInArrow(_packed_weights, "lang string, texts bigint, buckets binary, weights binary")
     )
-    rows = sorted(counted.limit(MAX_LANGUAGES + 1).collect(), key=lambda r: r["lang"])
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; it does not look like a language column")
-    counts = np.zeros(((1 << BUCKET_BITS) + 1, len(rows)))
+    rows = sorted(counted.toLocalIterator(), key=lambda r: r["lang"])
+    weights = np.empty((1 << BUCKET_BITS, len(rows)), np.float32)
     for i, row in enumerate(rows):
-        counts[row["bucket"], i] = row["n"]
-    texts, counts = counts[-1], counts[:-1] + SMOOTHING
-    return LanguageModel([r["lang"] for r in rows], np.log(texts), np.log(counts / counts.sum(0)).astype(np.float32))
+        buckets, own = np.frombuffer(row["buckets"], "<i4"), np.frombuffer(row["weights"], "<f4")
+        weights[:, i] = own[buckets < 0]
+        weights[buckets[buckets >= 0], i] = own[buckets >= 0]
+    return LanguageModel([r["lang"] for r in rows], np.log([r["texts"] for r in rows]), weights)
 
 
 def predict_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -73,13 +91,15 @@ def predict_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[s
     best, score = np.full(len(texts), -1), np.zeros(len(texts))
     # isalpha() stops at the first letter, so this looks at few characters.
     known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model.languages else []
-    at = 0
+    at, step = 0, max(1, WEIGHTS_PER_STEP // max(1, len(model.languages)))
     for points, starts, n in text_blocks((texts[i].lower() for i in known), max(ORDERS) - 1):
         total = np.tile(model.prior, (n, 1))
         for buckets in hashed_ngrams(points, ORDERS, BUCKET_BITS):
-            each = model.weights[buckets]
-            each[points == 0] = 0
-            total += np.add.reduceat(each, starts, axis=0, dtype=np.float64)
+            for a in range(0, len(points), step):
+                each = model.weights[buckets[a:a + step]]
+                each[points[a:a + step] == 0] = 0
+                first, end = np.searchsorted(starts, (a, a + step), side="right")
+                total[first - 1:end] += np.add.reduceat(each, np.r_[0, starts[first:end] - a], axis=0, dtype=np.float64)
         own = known[at:at + n]
         best[own] = total.argmax(1)
         score[own] = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)

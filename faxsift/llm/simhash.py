@@ -33,7 +33,7 @@ HASH_SEED = 42
 LANES = np.uint64(0x0101010101010101)
 # Hashes turned into fingerprints at a time, and values spelled out at a time.
 HASHES_PER_STEP = 400_000
-VALUES_PER_STEP = 8_000_000
+VALUES_PER_STEP = 2_000_000
 # Distinct fingerprints per value of the leading bits, on average.
 FINGERPRINTS_PER_PREFIX = 1_500
 
@@ -119,28 +119,23 @@ def _meetings(prints: np.ndarray, flipped: np.ndarray, low_bits: int, radius: in
 
     ``flipped`` says how many leading bits each print already spent to get
     here; the rest of its radius goes to the low bits. Large groups are spelled
-    out one slice of the value space at a time.
+    out one slice of the value space at a time, each value once.
     """
     low = np.uint64((1 << low_bits) - 1)
     masks = [flips(low_bits, radius - d) for d in range(radius + 1)]
     rows = [np.flatnonzero(flipped == d) for d in range(radius + 1)]
     total = sum(len(m) * len(r) for m, r in zip(masks, rows))
     slices = 1 << max(0, math.ceil(math.log2(max(1, total / VALUES_PER_STEP))))
+    ending = np.uint64(slices - 1)
+    # A print reaches a slice with the masks that turn its last bits into the slice's.
     for part in range(slices):
         values, owners = [], []
         for mask, own in zip(masks, rows):
-            # A block of prints at a time, so that only the slice's values are kept.
-            step = max(1, VALUES_PER_STEP // len(mask))
-            for at in range(0, len(own), step):
-                some = own[at:at + step]
-                made = ((prints[some] & low)[:, None] ^ mask[None, :])
-                if slices > 1:
-                    pick = (made & np.uint64(slices - 1)) == part
-                    values.append(made[pick])
-                    owners.append(np.repeat(some, pick.sum(axis=1)).astype(np.int32))
-                else:
-                    values.append(made.ravel())
-                    owners.append(np.repeat(some, len(mask)).astype(np.int32))
+            turns = (prints[own] & ending) ^ np.uint64(part)
+            for turn in np.unique(mask & ending):
+                some, fitting = own[turns == turn], mask[mask & ending == turn]
+                values.append(((prints[some] & low)[:, None] ^ fitting[None, :]).ravel())
+                owners.append(np.repeat(some, len(fitting)).astype(np.int32))
         value, owner = np.concatenate(values), np.concatenate(owners)
         del values, owners
         ranked = np.sort(value)

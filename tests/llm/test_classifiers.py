@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from faxsift.llm import language_id, quality, queries, toxicity
 from faxsift.llm.article_text import extract_articles, main_text
+from faxsift.llm.ngrams import hashed_ngrams, text_blocks
 
 SOUNDS = {"aa": ["ka", "lo", "mi", "vo"], "bb": ["sch", "tz", "ung", "ein"], "cc": ["ção", "lh", "nha", "ei"]}
 
@@ -46,6 +49,32 @@ def test_texts_without_letters_have_no_language(spark, labelled, no_docs):
         assert {tuple(r["p"]) for r in found} == {("und", 0.0)}
 
 
+def test_language_scores_are_those_of_a_direct_count(spark, monkeypatch):
+    """Many languages and small steps give the posterior that plain counting gives."""
+    rng = random.Random(6)
+    rows = [(f"l{i % 150:04}", prose(rng, SOUNDS["aa"], 2)) for i in range(170)] + [(None, "x"), ("l0000", None)]
+    monkeypatch.setattr(language_id, "WEIGHTS_PER_STEP", 50_000)
+    model = language_id.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(model.languages) == 150
+
+    def buckets(text):
+        (points, _, _), = text_blocks([text.lower()], 2)
+        return [b for each in hashed_ngrams(points, language_id.ORDERS, language_id.BUCKET_BITS) for b in each[points > 0]]
+
+    chosen = ["l0000", "l0001", "l0149"]
+    counts = {lang: Counter(b for name, text in rows if name == lang and text for b in buckets(text)) for lang in chosen}
+    texts = ["kalomi vo", rows[1][1]]
+    _, scores = language_id.predict_texts(model, texts)
+    assert all(0 < s <= 1 for s in scores)
+    for lang, count in counts.items():
+        total = sum(count.values()) + 0.5 * 2 ** 16
+        at = model.languages.index(lang)
+        assert np.allclose(model.weights[buckets(texts[0]), at], [np.log((count[b] + 0.5) / total) for b in buckets(texts[0])])
+        assert model.prior[at] == np.log(sum(name == lang and text is not None for name, text in rows))
+    full = model.prior + sum(model.weights[b].astype(float) for b in buckets(texts[1]))
+    assert np.isclose(scores[1], 1 / np.exp(full - full.max()).sum())
+
+
 def test_toxicity_of_unseen_texts(spark, labelled):
     model = toxicity.learn_toxicity(labelled, labelled.filter("doc_id % 4 != 2").select("doc_id", "toxic"))
     rows = labelled.filter("doc_id % 4 = 2").select("toxic", toxicity.toxicity_column(spark, F.col("text"), model).alias("s")).collect()

@@ -32,3 +32,19 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert left[3] == sorted([*range(40), 200])
     packed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.collect()} == set(left[3])
+
+
+def test_unlabelled_and_empty_corpora(spark, tmp_path):
+    """Without labels every document with a letter stays; extra columns with clashing names pass through."""
+    rng = random.Random(2)
+    extra = "doc_id bigint, text string, lang string, found string, score int, benchmark_hits int"
+    for name, rows in (("unlabelled", [(i, words(rng, 40), None, "f", 1, 2) for i in range(20)] + [(50, "12 !", None, "f", 1, 2)]), ("empty", [])):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, extra).write.parquet(os.path.join(folder, "documents.parquet"))
+        spark.createDataFrame([], "item_id bigint, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
+        docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, folder)
+            assert docs.columns == [c.split()[0] for c in extra.split(", ")]
+            assert docs.count() == min(20, len(rows))
+        assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == min(20, len(rows))
