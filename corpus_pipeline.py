@@ -36,8 +36,15 @@ def _rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a clear language."""
-    found = language_id.language_column(spark, F.col("text"), queries.learned_languages(spark, sf_dir))
+    """Drop documents without a letter or without a clear language.
+
+    Where no document has a label, no language can be told from another, and
+    every document with a letter stays.
+    """
+    model = queries.learned_languages(spark, sf_dir)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language_column(spark, F.col("text"), model)
     return docs.filter(found["score"] >= LEAST_LANGUAGE_SCORE)
 
 
