@@ -238,6 +238,14 @@ def parse_html(html: str | None) -> tuple[str, str, list[dict]]:
     return parser.finish()
 
 
+def text_pieces(html: str | None) -> list[str]:
+    """The pieces that make up a page's text, in document order."""
+    parser = PageParser()
+    parser.feed(html or "")
+    parser.finish()
+    return parser.pieces
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("fetch_id").to_pylist()

@@ -56,7 +56,7 @@ _PHONE = re.compile(PHONE.replace(r"\p{Nd}", r"\d"))
 _MATCHES = ("array<struct<match_pos:int,start:int,number:string,digits:string,near:string,wide:string>>")
 
 
-def _find_numbers(text: str | None) -> list[dict] | None:
+def find_numbers(text: str | None) -> list[dict] | None:
     """Every number of a text with its offset and the text around it."""
     if text is None:
         return None
@@ -81,7 +81,7 @@ def phone_matches(collapsed: Column) -> Column:
         (name, pa.string()) for name in ("number", "digits", "near", "wide"))]))
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([_find_numbers(t.as_py()) for t in texts], kind)
+        return pa.array([find_numbers(t.as_py()) for t in texts], kind)
 
     return F.arrow_udf(run, _MATCHES)(collapsed)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from faxsift.operators import archive, crawl_stats, roster as rost, verification
 from faxsift.operators import fetches as fx
-from faxsift.plans import export, followup, history, incremental
+from faxsift.operators import spelling, timelines
+from faxsift.plans import export, followup, history, incremental, templates
 from faxsift.plans import outputs as out
 from faxsift.session import shared_dir, stage_table
 from faxsift.plans.crawl import CrawlRun
@@ -457,3 +458,23 @@ def response_archive(spark, folder, root=None):
     if lost := archive.lost_fetches(fetches, root).take(5):
         raise RuntimeError(f"the archive does not give back fetches {[r.fetch_id for r in lost]}")
     return archive.archived_bodies(spark, root)
+
+
+def host_outages(spark, folder):
+    """When each host failed to answer: start, end, failures and pages hit."""
+    return timelines.host_outages(_fetches(spark, folder))
+
+
+def website_typo_hints(spark, folder):
+    """For listed hosts that never answer, the answering hosts with the most similar spelling."""
+    return spelling.website_typo_hints(_roster(spark, folder), _fetches(spark, folder))
+
+
+def template_numbers(spark, folder):
+    """Whether each accepted number stands in its host's page template or in the page's own text."""
+    return templates.template_numbers(crawl_run(spark, folder))
+
+
+def numbers_when_checked(spark, folder):
+    """Whether an organisation's pages carried each hand-checked number when it was checked."""
+    return history.numbers_when_checked(crawl_run(spark, folder), read_table(spark, folder, "fax_verifications"))
