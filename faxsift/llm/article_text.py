@@ -4,10 +4,10 @@ Markup is stripped into lines, one per block element. Each line weighs as
 many characters as it has outside links, and parts of the page that are never
 the article (menus, footers, forms, adverts, comments and so on) leave empty
 lines. Sums over a sliding window of lines then surge where the article begins
-and dive where it ends; the lines between are its text. When the markup names
-the article's element, only the lines inside it have weight, and short lines
-there are text too. Otherwise small stretches of text count only if they share
-the element of the largest one, as the parts around an advert do.
+and dive where it ends; the lines between are its text. Markup only changes
+the weights: lines in the element that its name or the largest stretch of text
+marks as the article's weigh more, and when it has a name, lines elsewhere
+weigh nothing.
 """
 
 from __future__ import annotations
@@ -96,6 +96,8 @@ def _classify(tag: str, attrs: str, in_article: bool) -> tuple[float, int, bool]
         name, value = name.lower(), "".join(values)
         if name in ("class", "id"):
             for one in value.split():
+                if name == "id" and in_article and (tag == "section" or len(WORD.findall(one)) > 3):
+                    continue  # the address of a section, made from its heading
                 split = {w.lower() for w in WORD.findall(one) if not w.isdigit()}
                 if not split & RELATION_WORDS:
                     named |= one.lower() in ARTICLE_WORDS or bool(split) and split <= ARTICLE_WORDS
@@ -156,7 +158,7 @@ def page_lines(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[Li
         articles -= gone.rank == 3
         if gone.rank or gone.tag in ("td", "th") or gone.tag not in INLINE | PARAGRAPHS:
             # An empty last line belongs to what follows.
-            spans.append((gone.rank, gone.doubtful, gone.first_line, len(lines) - (not lines[-1].parts)))
+            spans.append((gone.rank, gone.doubtful, gone.first_line, len(lines) - (not lines[-1].plain + lines[-1].linked)))
         if 0 < gone.aside < 1:
             too_long.append((gone.aside, read - gone.read, gone.at))
 
@@ -171,7 +173,7 @@ def page_lines(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[Li
                 rest = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
                 at = rest.end() if rest else len(page)
             continue
-        if tag not in INLINE and lines[-1].parts:
+        if tag not in INLINE and lines[-1].plain + lines[-1].linked:
             lines.append(Line())
         elif tag in ("br", "td", "th"):
             add(" ")
@@ -221,33 +223,57 @@ def text_stretches(weights: list[int], least: int) -> list[tuple[int, int]]:
     return found
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks in page order, two line breaks between them."""
-    lines, spans = page_lines(page or "")
+def article_span(lines: list[Line], spans: list[tuple[int, bool, int, int]]) -> tuple[int, int, int]:
+    """(rank, first line, end line) of the element that holds the article.
+
+    That is the largest one whose markup says so. Otherwise it is the smallest one around
+    the largest stretch of text, and rank is 0.
+    """
     sums = [0, *accumulate(line.plain + line.linked for line in lines)]
     rank, _, first, end = max(
         ((1 if doubtful and 2 * (sums[b] - sums[a]) < sums[-1] else rank, sums[b] - sums[a], a, b)
          for rank, doubtful, a, b in spans if rank and sums[b] > sums[a]), default=(0, 0, 0, len(lines)))
-    lines = lines[first:end]
     if rank:
-        # The element itself says where the article ends, so what was left out inside it leaves no gap.
-        lines = [line for line in lines if line.plain + line.linked]
-    if rank < 3:
-        weights = [line.plain for line in lines]
-        least = min(SURGE_CHARS, max(1, max(sum(weights[i:i + WINDOW_LINES]) for i in range(len(weights))) // 2))
-        stretches = text_stretches(weights, least)
-        if rank:
-            kept = {i for a, b in stretches for i in range(a, b)}
-            lines = [line for i, line in enumerate(lines) if i in kept or line.plain > line.linked]
-        elif stretches:
-            largest, start, stop = max((sum(weights[a:b]), a, b) for a, b in stretches)
-            while not weights[stop - 1]:
-                stop -= 1
-            _, first, end = min(((b - a, a, b) for *_, a, b in spans if a <= start and stop <= b), default=(0, 0, len(lines)))
-            lines = [line for a, b in stretches if first <= a < end or 5 * sum(weights[a:b]) >= largest for line in lines[a:b]]
-        else:
-            lines = []
-    blocks = [" ".join("".join(line.parts).split()) for line in lines]
+        return rank, first, end
+    weights = [line.plain for line in lines]
+    stretches = text_stretches(weights, least_sum(weights))
+    if not stretches:
+        return 0, 0, 0
+    _, start, stop = max((sum(weights[a:b]), a, b) for a, b in stretches)
+    while not weights[stop - 1]:
+        stop -= 1
+    _, first, end = min(((b - a, a, b) for *_, a, b in spans if a <= start and stop <= b), default=(0, start, stop))
+    if (first, end) == (0, len(lines)):
+        # Nothing but the whole page is around it, so the large stretches themselves are the limits.
+        large = [(a, b) for a, b in stretches if 5 * sum(weights[a:b]) >= sum(weights[start:stop])]
+        first, end = large[0][0], large[-1][1]
+    return 0, first, end
+
+
+def least_sum(weights: list[int]) -> int:
+    """The window sum at which text surges: less on pages with little text."""
+    return min(SURGE_CHARS, max(1, max(sum(weights[i:i + WINDOW_LINES]) for i in range(len(weights))) // 2))
+
+
+def main_text(page: str | None) -> str:
+    """The article's blocks in page order, two line breaks between them.
+
+    The window sums decide. A block inside the article's element has the weight of
+    a surge on top of its own characters, so short ones there count as text. Only
+    lists of links don't, unless an article element holds them.
+    """
+    lines, spans = page_lines(page or "")
+    rank, first, end = article_span(lines, spans)
+    weights = [
+        0 if rank and not first <= i < end
+        else line.plain + SURGE_CHARS if first <= i < end and (line.plain > line.linked or rank == 3 and line.linked)
+        else line.plain
+        for i, line in enumerate(lines)
+    ]
+    large = max((sum(weights[a:b]) for a, b in text_stretches(weights, SURGE_CHARS)), default=0)
+    kept = [i for a, b in text_stretches(weights, SURGE_CHARS) if first <= a < end or 5 * sum(weights[a:b]) >= large
+            for i in range(a, b) if weights[i]]
+    blocks = [" ".join("".join(lines[i].parts).split()) for i in kept]
     return "\n\n".join(b for b in blocks if b)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faxsift.llm import language_id, quality, queries, toxicity
+from faxsift.llm import article_text, language_id, quality, queries, toxicity
 from faxsift.llm.article_text import extract_articles, main_text
 from faxsift.llm.ngrams import hashed_ngrams, text_blocks
 
@@ -202,3 +202,30 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame([(*r[:3], "extra") for r in rows], "page_id bigint, url string, html string, text string")
     got = sorted((tuple(r) for r in extract_articles(pages).collect()), key=repr)
     assert got == sorted(((i, u, t, len(t)) for i, u, _, t in rows), key=repr)
+
+
+LONG = "<p>" + "Long text about the school and its people. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize("page, blocks", [
+    ("<div>Site</div><div><h2>Opening hours</h2><p>We open at nine.</p><ul><li><a>One</a><li><a>Two</a></ul>" + LONG + "</div>",
+     ["Opening hours", "We open at nine.", LONG]),
+    ("<table><tr><td>" + LONG + "</td></tr> <tr><td><p>Short one.</p></td></tr><tr><td>" + LONG + "</td></tr></table>",
+     [LONG, "Short one.", LONG]),
+    ("<article>" + LONG + "<section id='search'><p>Find it</p></section><div id='comments-on-the-budget'>Money</div></article>",
+     [LONG, "Find it", "Money"]),
+])
+def test_short_blocks_of_the_article_stay(page, blocks):
+    """Invented pages."""
+    assert main_text(page) == "\n\n".join(b.replace("<p>", "").replace("</p>", "").strip() for b in blocks)
+
+
+@pytest.mark.parametrize("page", [PAGE % BODY, f"<article>{BODY}</article>", f"<main>{BODY}</main>"])
+def test_window_sums_decide_on_every_page(page, monkeypatch):
+    assert main_text(page)
+    monkeypatch.setattr(article_text, "text_stretches", lambda weights, least: [])
+    assert main_text(page) == ""
+
+
+def test_articles_of_no_pages(spark):
+    assert extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
