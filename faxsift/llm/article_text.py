@@ -264,15 +264,18 @@ def main_text(page: str | None) -> str:
     """
     lines, spans = page_lines(page or "")
     rank, first, end = article_span(lines, spans)
-    weights = [
-        0 if rank and not first <= i < end
-        else line.plain + SURGE_CHARS if first <= i < end and (line.plain > line.linked or rank == 3 and line.linked)
-        else line.plain
+    inside = [
+        line.plain + SURGE_CHARS if first <= i < end and (line.plain > line.linked or rank == 3 and line.linked) else 0
         for i, line in enumerate(lines)
     ]
-    large = max((sum(weights[a:b]) for a, b in text_stretches(weights, SURGE_CHARS)), default=0)
-    kept = [i for a, b in text_stretches(weights, SURGE_CHARS) if first <= a < end or 5 * sum(weights[a:b]) >= large
-            for i in range(a, b) if weights[i]]
+    kept = [i for a, b in text_stretches(inside, SURGE_CHARS) for i in range(a, b) if inside[i]]
+    if not rank:
+        # Without a name for the article, another long stretch may belong to it.
+        outside = [0 if first <= i < end else line.plain for i, line in enumerate(lines)]
+        largest = sum(line.plain for line in lines[first:end])
+        kept += [i for a, b in text_stretches(outside, SURGE_CHARS) if 5 * sum(outside[a:b]) >= largest
+                 for i in range(a, b) if outside[i]]
+        kept.sort()
     blocks = [" ".join("".join(lines[i].parts).split()) for i in kept]
     return "\n\n".join(b for b in blocks if b)
 
