@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faxsift.operators import archive, crawl_stats, roster as rost, verification
 from faxsift.operators import fetches as fx
-from faxsift.operators import spelling, timelines
+from faxsift.operators import spelling, timelines, url_patterns
 from faxsift.plans import export, followup, history, incremental, templates
 from faxsift.plans import outputs as out
 from faxsift.session import shared_dir, stage_table
@@ -478,3 +478,10 @@ def template_numbers(spark, folder):
 def numbers_when_checked(spark, folder):
     """Whether an organisation's pages carried each hand-checked number when it was checked."""
     return history.numbers_when_checked(crawl_run(spark, folder), read_table(spark, folder, "fax_verifications"))
+
+
+def fax_url_patterns(spark, folder):
+    """Which URL patterns lead to fax numbers, over the pages of all hosts."""
+    run = crawl_run(spark, folder)
+    pages = run.page_facts.join(run.heads.select("fetch_id", "url"), "fetch_id")
+    return url_patterns.fax_url_patterns(pages.select("url", (F.size("hits") > 0).alias("hit")))

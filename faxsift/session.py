@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -57,9 +58,20 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
             if not given.contains(key) and spark.conf.isModifiable(key):
                 spark.conf.set(key, value)
     spark.sparkContext.setLogLevel("ERROR")
+    _ship_package(spark)
     return spark
 
 
+def _ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, which may not find it on their own path."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    sent = {os.path.basename(path) for path in spark.sparkContext.listFiles}
+    if "faxsift.zip" not in sent and os.path.isdir(package):  # no folder: it came with --py-files
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="faxsift-code-"), "faxsift"), "zip",
+                                      os.path.dirname(package), os.path.basename(package))
+        spark.sparkContext.addPyFile(archive)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a fresh local one when unset and Spark runs locally.
 

@@ -46,3 +46,20 @@ def test_stages_of_a_finished_job_are_removed(spark):
         assert os.path.exists(folder)
     assert not os.path.exists(folder)
     assert outside.count() == 3
+
+
+def test_workers_get_the_package(tmp_path):
+    """From another folder, only the program itself knows where the package is."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    program = tmp_path / "find.py"
+    program.write_text(
+        f"import sys; sys.path.insert(0, {root!r})\n"
+        "from faxsift.session import build_session\n"
+        "from faxsift.functions.text import phone_matches\n"
+        "s = build_session('local[1]')\n"
+        "df = s.createDataFrame([('Fax 360-555-0100',)], 'text string')\n"
+        "print('GOT', df.select(phone_matches(df.text).digits.alias('d')).first().d)\n"
+    )
+    clean = {k: v for k, v in os.environ.items() if k not in ("PYTHONPATH", "PYSPARK_GATEWAY_PORT")}
+    done = subprocess.run([sys.executable, str(program)], cwd=tmp_path, env=clean, capture_output=True, text=True, timeout=180)
+    assert "GOT ['3605550100']" in done.stdout, done.stderr[-2000:]
