@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from faxsift.operators import archive, crawl_stats, roster as rost, verification
 from faxsift.operators import fetches as fx
-from faxsift.operators import spelling, timelines, url_patterns
-from faxsift.plans import export, followup, history, incremental, templates
+from faxsift.operators import change_rates, spelling, timelines, url_patterns
+from faxsift.plans import emails, export, followup, history, incremental, link_graph, templates
 from faxsift.plans import outputs as out
 from faxsift.session import shared_dir, stage_table
 from faxsift.plans.crawl import CrawlRun
+from faxsift.sources.csv_files import SEED_COLUMN, write_report_csv
 from faxsift.sources.tables import read_table
 
 _RUNS: dict[tuple, CrawlRun] = {}
@@ -485,3 +486,45 @@ def fax_url_patterns(spark, folder):
     run = crawl_run(spark, folder)
     pages = run.page_facts.join(run.heads.select("fetch_id", "url"), "fetch_id")
     return url_patterns.fax_url_patterns(pages.select("url", (F.size("hits") > 0).alias("hit")))
+
+
+def homepage_clicks(spark, folder):
+    """Clicks from a listed homepage to each stored page, and the fax pages that the report never visits."""
+    return link_graph.homepage_clicks(crawl_run(spark, folder))
+
+
+def page_link_scores(spark, folder):
+    """Each page's weight among the links of its host, beside its fax numbers."""
+    return link_graph.page_link_scores(crawl_run(spark, folder))
+
+
+def page_refetch_times(spark, folder):
+    """How long after its last fetch each page's fax numbers have probably changed."""
+    run = crawl_run(spark, folder)
+    return change_rates.page_refetch_times(run.fetches, run.facts)
+
+
+def site_emails(spark, folder):
+    """E-mail addresses on each organisation's visited pages."""
+    return emails.site_emails(crawl_run(spark, folder))
+
+
+def mended_roster(spark, folder, path=None):
+    """What to do with each roster row in the next crawl.
+
+    Writes the new roster as CSV files under ``path``/roster, in roster order, and the rows set
+    aside with their verdict under ``path``/set_aside (the shared folder by default).
+    """
+    path = path or f"{shared_dir(spark).rstrip('/')}/mended_roster-{uuid.uuid4().hex}"
+    rows = stage_table(followup.mended_roster(crawl_run(spark, folder)), "mended_roster")
+    stays = F.col("verdict").isin("kept", "moved")
+    write_report_csv(rows.filter(stays).withColumnRenamed("website", SEED_COLUMN), f"{path}/roster", (SEED_COLUMN,))
+    write_report_csv(rows.filter(~stays), f"{path}/set_aside", ("roster_id", "website", "verdict"))
+    return rows
+
+
+def verification_worklist(spark, folder):
+    """Fax lines that a person should check next, written in calling order and read back."""
+    run = crawl_run(spark, folder)
+    lines = followup.fax_send_list(run, read_table(spark, folder, "fax_verifications"))
+    return stage_table(followup.verification_worklist(run, lines).orderBy("call_pos"), "worklist")

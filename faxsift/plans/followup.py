@@ -12,12 +12,16 @@ from faxsift.functions.text import digits_of, distinct_words
 from faxsift.functions.urls import host_key, lookup_key, normalize_url
 from faxsift.operators.joins import join_hot_aware
 from faxsift.operators.ordering import with_position
-from faxsift.operators.roster import roster_validation
+from faxsift.operators.fetches import redirect_resolve
+from faxsift.operators.roster import match_key, roster_validation
 from faxsift.plans.crawl import CrawlRun
+from faxsift.plans.outputs import refetch_reason
 from faxsift.session import stage_table
 
 # Checked kinds of a line that nobody should fax.
 DEAD_KINDS = ("voice", "disconnected")
+# Redirects that say a page has moved for good.
+MOVED_STATUSES = (301, 308)
 PAUSE_MS = 500
 NO_POSITION = 2**31 - 1
 
@@ -100,6 +104,46 @@ def next_crawl_plan(run: CrawlRun, pause_ms: int = PAUSE_MS) -> DataFrame:
                          (place * pause_ms).alias("start_ms"))
 
 
+def mended_roster(run: CrawlRun) -> DataFrame:
+    """(roster_id, website, verdict) of every roster row: what to do with it in the next crawl.
+
+    'unusable' rows cannot name a site, 'dead' ones failed in a way that trying again won't
+    mend, and a 'repeat' names the site of an earlier row. The rest make the new
+    roster: 'moved' rows at the address that permanent redirects lead to, 'kept' rows as they are.
+    """
+    lasting = run.heads.withColumn("location", F.when(F.col("status").isin(*MOVED_STATUSES), F.col("location")))
+    moves = redirect_resolve(lasting).filter("hops > 0").select(F.col("lookup_key").alias("from_key"), F.col("final_key").alias("moved_to"))
+    answered = F.col("outcome") != "error"
+    sites = run.sites.join(moves, F.col("lookup_key") == F.col("from_key"), "left").select(
+        F.col("website").alias("site"), F.when(answered, F.col("moved_to")).alias("moved_to"),
+        (~answered & refetch_reason(F.col("error_class"), F.col("final_status")).isNull()).alias("dead"))
+    rows = roster_validation(run.roster_raw).select("roster_id", "normalized", "usable")
+    rows = join_hot_aware(rows, "normalized", sites, "site", F.col("normalized") == F.col("site"), "left")
+    rows = stage_table(rows.select(
+        "roster_id", F.coalesce("moved_to", "normalized").alias("website"), F.col("moved_to").isNotNull().alias("moved"),
+        F.when(~F.col("usable"), "unusable").when(F.col("dead"), "dead").alias("out"),
+    ).withColumn("match_key", match_key(F.col("website"))), "verdicts")
+    first = rows.filter("out IS NULL").groupBy(F.col("match_key").alias("key")).agg(F.min("roster_id").alias("first_id"))
+    rows = join_hot_aware(rows, "match_key", first, "key", F.col("match_key") == F.col("key"), "left")
+    verdict = F.coalesce("out", F.when(F.col("first_id") < F.col("roster_id"), "repeat").when(F.col("moved"), "moved").otherwise("kept"))
+    return rows.select("roster_id", "website", verdict.alias("verdict"))
+
+
+def verification_worklist(run: CrawlRun, send_list: DataFrame) -> DataFrame:
+    """(line, call_pos, sites, score, number, context, url): fax lines nobody has checked, most depended on first.
+
+    ``send_list`` is the result of ``fax_send_list``. Number, context and url show where
+    the line stands on the site of its first roster row.
+    """
+    listed = send_list.filter("line IS NOT NULL AND status IS NULL").join(run.roster.select("roster_id", "website"), "roster_id")
+    lines = listed.groupBy("line").agg(
+        F.count(F.lit(1)).alias("sites"), F.max("score").alias("score"), F.min_by("website", "roster_id").alias("website"))
+    numbers = run.site_results.select("website", F.explode("faxes").alias("h")).groupBy("website", fax_line(F.col("h.number")).alias("line")).agg(
+        F.min(F.struct("h.fax_pos", "h.number", "h.context", "h.url")).alias("first"))
+    placed = with_position(lines.join(numbers, ["website", "line"], "left"), [F.desc("sites"), F.col("line")], "call_pos")
+    return placed.select("line", "call_pos", "sites", "score", "first.number", "first.context", "first.url")
+
+
 def composed(text: Column) -> Column:
     """Text in Unicode's composed form, where each accented letter is one character."""
     def run(texts: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ once per distinct website and is joined back to roster rows here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -389,17 +389,21 @@ def snapshot_gaps(run: CrawlRun) -> DataFrame:
     )
 
 
+def refetch_reason(error_class: Column, status: Column) -> Column:
+    """Why fetching a failed page again may help: missing, server or transport; null where it won't."""
+    return (
+        F.when(error_class == NOT_IN_SNAPSHOT, "missing")
+        .when(error_class.isin("HTTPError", "TooManyRedirects"),
+              F.when((error_class == "HTTPError") & status.between(500, 599), "server"))
+        .when(error_class.isNotNull(), "transport")
+    )
+
+
 def refetch_queue(run: CrawlRun) -> DataFrame:
     v = _needed_keys(run)
     g = run.gate.select(F.col("lookup_key").alias("lookup_key"), F.col("final_status").alias("st"))
     v = v.join(g, "lookup_key", "left")
-    reason = (
-        F.when(F.col("error_class") == NOT_IN_SNAPSHOT, "missing")
-        .when(F.col("error_class").isin("HTTPError", "TooManyRedirects"),
-              F.when((F.col("error_class") == "HTTPError") & F.col("st").between(500, 599), "server"))
-        .when(F.col("error_class").isNotNull(), "transport")
-    )
-    q = v.select("website", "lookup_key", "sites", reason.alias("reason")).filter(F.col("reason").isNotNull()).distinct()
+    q = v.select("website", "lookup_key", "sites", refetch_reason(F.col("error_class"), F.col("st")).alias("reason")).filter(F.col("reason").isNotNull()).distinct()
     q = q.groupBy("lookup_key", "reason").agg(F.sum("sites").alias("needed_by"))
     h = run.heads.select("lookup_key", F.col("fetched_at").alias("last_fetched_at"))
     return q.join(h, "lookup_key", "left").select("lookup_key", "reason", "needed_by", "last_fetched_at")
