@@ -20,13 +20,14 @@ ADDRESS = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9
 
 
 def test_addresses_in_odd_texts(spark):
-    """The texts are made up for the test; the last ones are long enough to hang a search that starts at every letter."""
-    texts = ["", "a@b.c", "Mail: ._x.Y+z@Ex-1.example.org.", "a@b.c_x@d.e", "a@b.c..x@y.z a@b a@.b @b.c", "ä@b.c é.j@b.c", "a@b@c.d", "a%40b@c.d,A@B.C",
-             "x" * 300_000, "a." * 100_000 + "@b", "a@" + "b." * 100_000 + "c", None]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = dict(df.select("i", emails.addresses(F.col("t"))).collect())
-    assert got == {i: None if t is None else list(dict.fromkeys(m.lower() for m in ADDRESS.findall(t) if len(t) < 1000 or "@b." in t))
-                   for i, t in enumerate(texts)}
+    """The texts are made up for the test. Searching the long ones from every letter would take minutes."""
+    texts = ["", "a@b.c", "Mail: ._x.Y+z@Ex-1.example.org.", "a@b.c_x@d.e", "a@b.c..x@y.z a@b a@.b @b.c", "ä@b.c é.j@b.c", "a@b@c.d", "a%40b@c.d,A@B.C"]
+    want = [list(dict.fromkeys(m.lower() for m in ADDRESS.findall(t))) for t in texts]
+    domain = "a@" + "b." * 100_000 + "c"
+    texts += ["x" * 300_000, "a." * 100_000 + "@b", domain, None]
+    want += [[], [], [domain], None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    assert dict(df.select("i", emails.addresses(F.col("t"))).collect()) == dict(enumerate(want))
 
 
 def test_mail_links(spark):
