@@ -81,6 +81,44 @@ def test_toxicity_of_unseen_texts(spark, labelled):
     assert sum((r["s"] >= 0.3) == r["toxic"] for r in rows) >= 0.97 * len(rows)
 
 
+def test_toxicity_weighs_ngrams_by_direct_counts(spark, monkeypatch):
+    """With equal learned weights, a score is the sum of the log-count ratios of the n-grams that a text contains."""
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda rows, target, weight, n, **_: (np.ones(n), 0.25))
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["kalo", "mivo", "loka"] + ["zorg"] * (i % 3 == 0), k=4)), int(i % 3 == 0)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+
+    def buckets(text):
+        (points, _, _), = text_blocks([f" {text} "], 5)
+        return {int(b) for each in hashed_ngrams(points, toxicity.ORDERS, toxicity.BUCKET_BITS) for b in each[points > 0]}
+
+    found = [Counter(b for _, text, toxic in rows if toxic == label for b in buckets(text)) for label in (0, 1)]
+    ratio = {b: np.log((found[1][b] + 1) / 22) - np.log((found[0][b] + 1) / 42) for b in found[0] | found[1] if found[0][b] + found[1][b] >= 5}
+    assert len(ratio) < toxicity.FEATURES
+    texts = ["kalo zorg", "Mivo  LOKA kalo", "", None]
+    want = [1 / (1 + np.exp(-0.25 - sum(ratio.get(b, 0) for b in buckets(t)))) for t in ("kalo zorg", "mivo loka kalo", "", "")]
+    assert model.score(texts) == pytest.approx(want)
+    assert want[0] > 0.5 > want[1]
+
+
+def test_one_round_of_the_accuracy_model():
+    """Three labellers over 10 texts, worked out one labeller and one class at a time."""
+    patterns, counts = [(1, 1, 0), (-1, 1, 1), (-1, -1, 0)], [6, 3, 1]
+    good = [0.9 * 0.3 ** votes.count(-1) for votes in patterns]
+    likely = []
+    for share, assumed in (([1 - g for g in good], 0.3), (good, 0.005)):
+        class_size = sum(s * n for s, n in zip(share, counts))
+        chance = [class_size + 1] * 3
+        for k in range(3):
+            said = {v: sum(s * n for s, n, votes in zip(share, counts, patterns) if votes[k] == v) for v in (-1, 1)}
+            bad = (said[-1] + assumed * 0.5) / (said[-1] + said[1] + 0.5)
+            chance = [c * {-1: bad, 1: 1 - bad, 0: 1}[votes[k]] for c, votes in zip(chance, patterns)]
+        likely.append(chance)
+    want = [g / (b + g) for b, g in zip(*likely)]
+    assert quality.label_model(np.array(patterns), np.array(counts), rounds=1) == pytest.approx(want)
+
+
 def test_toxicity_without_labels(spark, docs, no_docs):
     none = spark.createDataFrame([(1, None), (None, 1), (2, 0)], "doc_id bigint, toxic int")
     assert toxicity.learn_toxicity(docs, none) is None
