@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from faxsift.operators import archive, crawl_stats, roster as rost, verification
 from faxsift.operators import fetches as fx
 from faxsift.operators import change_rates, spelling, timelines, url_patterns
-from faxsift.plans import emails, export, followup, history, incremental, link_graph, templates
+from faxsift.plans import emails, export, followup, history, incremental, link_graph, similar_names, templates
 from faxsift.plans import outputs as out
 from faxsift.session import shared_dir, stage_table
 from faxsift.plans.crawl import CrawlRun
@@ -528,3 +528,8 @@ def verification_worklist(spark, folder):
     run = crawl_run(spark, folder)
     lines = followup.fax_send_list(run, read_table(spark, folder, "fax_verifications"))
     return stage_table(followup.verification_worklist(run, lines).orderBy("call_pos"), "worklist")
+
+
+def similar_org_names(spark, folder):
+    """Organisations that are probably listed twice under different spellings of their name."""
+    return similar_names.similar_org_names(_roster(spark, folder))
