@@ -12,7 +12,7 @@ CSV_COLUMNS = ("website", "site_title", "fax_numbers", "found_on", "errors")
 
 
 def report_csv_export(report: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with the report's five columns in roster order, then read it back.
+    """Write the report's five columns to the new folder ``path`` in roster order, then read them back.
 
     The returned rows are the file's rows, each with the roster_id at the
     same position of the roster order, so a reader can check the round trip.

@@ -1,8 +1,8 @@
 """Batch jobs that write their tables: what a scheduler runs.
 
 Each job reads its inputs from the paths it is given, computes with the
-same plans as the catalog queries, and writes Parquet output (overwriting
-the target folder). Roster input may be Parquet or headed CSV; the website
+same plans as the catalog queries, and writes Parquet output to
+new folders. Roster input may be Parquet or headed CSV; the website
 column is checked before any work starts.
 """
 
@@ -51,13 +51,13 @@ def report_job(spark: SparkSession, roster_path: str, fetches_path: str, report_
     """
     roster = read_roster(spark, roster_path, website_column)
     run = CrawlRun(roster, spark.read.parquet(fetches_path), as_of=as_of)
-    run.report.select(*REPORT_COLUMNS).orderBy("roster_id").write.mode("overwrite").parquet(report_out)
+    run.report.select(*REPORT_COLUMNS).orderBy("roster_id").write.parquet(report_out)
     report = spark.read.parquet(report_out)
-    out.run_summary(report).write.mode("overwrite").parquet(summary_out)
+    out.run_summary(report).write.parquet(summary_out)
     if csv_out:
         write_report_csv(report, csv_out, CSV_COLUMNS)
     if progress_out:
-        out.running_counts(report).write.mode("overwrite").parquet(progress_out)
+        out.running_counts(report).write.parquet(progress_out)
     return report
 
 
@@ -72,8 +72,8 @@ def file_report_job(spark: SparkSession, roster_files: str, fetches_path: str, o
     lines = load_roster_csv(spark, roster_files, website_column).withColumnRenamed("row_no", "roster_id")
     report = stage_table(CrawlRun(lines, spark.read.parquet(fetches_path)).report, "report")
     write_report_csv(report, f"{out_dir}/report", CSV_COLUMNS)
-    out.running_counts(report).write.mode("overwrite").parquet(f"{out_dir}/progress")
-    out.run_summary(report).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    out.running_counts(report).write.parquet(f"{out_dir}/progress")
+    out.run_summary(report).write.parquet(f"{out_dir}/totals")
     written = read_report_csv(spark, f"{out_dir}/report", CSV_COLUMNS)
     return written.select(F.col("position").alias("row_no"), *CSV_COLUMNS)
 
@@ -83,7 +83,7 @@ def send_list_job(spark: SparkSession, roster_path: str, fetches_path: str, veri
     """Write the one line to fax for every roster row."""
     run = CrawlRun(read_roster(spark, roster_path), spark.read.parquet(fetches_path))
     lines = followup.fax_send_list(run, spark.read.parquet(verifications_path))
-    lines.write.mode("overwrite").parquet(send_out)
+    lines.write.parquet(send_out)
     return spark.read.parquet(send_out)
 
 
@@ -91,26 +91,26 @@ def crawl_plan_job(spark: SparkSession, roster_path: str, fetches_path: str, pla
                    pause_ms: int = followup.PAUSE_MS) -> DataFrame:
     """Write the pages to fetch in the next crawl, in order per host."""
     run = CrawlRun(read_roster(spark, roster_path), spark.read.parquet(fetches_path))
-    followup.next_crawl_plan(run, pause_ms).write.mode("overwrite").parquet(plan_out)
+    followup.next_crawl_plan(run, pause_ms).write.parquet(plan_out)
     return spark.read.parquet(plan_out)
 
 
 def snapshot_job(spark: SparkSession, fetches_path: str, snapshot_out: str, as_of=None) -> DataFrame:
     """Write the one-response-per-lookup-key snapshot."""
-    fx.fetch_snapshot(spark.read.parquet(fetches_path), as_of).write.mode("overwrite").parquet(snapshot_out)
+    fx.fetch_snapshot(spark.read.parquet(fetches_path), as_of).write.parquet(snapshot_out)
     return spark.read.parquet(snapshot_out)
 
 
 def fetch_dedup_job(spark: SparkSession, fetches_path: str, dedup_out: str) -> DataFrame:
     """Write the fetch table with each fetch_id once and its copy count."""
-    fx.fetch_dedup(spark.read.parquet(fetches_path)).write.mode("overwrite").parquet(dedup_out)
+    fx.fetch_dedup(spark.read.parquet(fetches_path)).write.parquet(dedup_out)
     return spark.read.parquet(dedup_out)
 
 
 def page_hits_job(spark: SparkSession, roster_path: str, fetches_path: str, hits_out: str) -> DataFrame:
     """Write every usable snapshot page's accepted fax hits."""
     run = CrawlRun(read_roster(spark, roster_path), spark.read.parquet(fetches_path))
-    out.page_faxes(run).write.mode("overwrite").parquet(hits_out)
+    out.page_faxes(run).write.parquet(hits_out)
     return spark.read.parquet(hits_out)
 
 
@@ -118,8 +118,8 @@ def roster_validation_job(spark: SparkSession, roster_path: str, usable_out: str
                           website_column: str = "website") -> tuple[DataFrame, DataFrame]:
     """Write usable start URLs and, separately, the quarantined rows with their reason."""
     checked = rost.roster_validation(read_roster(spark, roster_path, website_column))
-    checked.filter("usable").select("roster_id", "normalized").write.mode("overwrite").parquet(usable_out)
-    checked.filter("NOT usable").select("roster_id", "normalized", "reason").write.mode("overwrite").parquet(
+    checked.filter("usable").select("roster_id", "normalized").write.parquet(usable_out)
+    checked.filter("NOT usable").select("roster_id", "normalized", "reason").write.parquet(
         quarantine_out
     )
     return spark.read.parquet(usable_out), spark.read.parquet(quarantine_out)
@@ -128,7 +128,7 @@ def roster_validation_job(spark: SparkSession, roster_path: str, usable_out: str
 def snapshot_gaps_job(spark: SparkSession, roster_path: str, fetches_path: str, gaps_out: str) -> DataFrame:
     """Write the URLs the report needs that have no stored response, for the fetcher."""
     run = CrawlRun(read_roster(spark, roster_path), spark.read.parquet(fetches_path))
-    out.snapshot_gaps(run).write.mode("overwrite").parquet(gaps_out)
+    out.snapshot_gaps(run).write.parquet(gaps_out)
     return spark.read.parquet(gaps_out)
 
 
@@ -139,5 +139,5 @@ def resume_frontier_job(spark: SparkSession, roster_path: str, fetches_path: str
     run = CrawlRun(roster, spark.read.parquet(fetches_path))
     usable = rost.roster_validation(roster).filter("usable")
     pages = history.resume_frontier(run, spark.read.parquet(batches_path), usable)
-    pages.write.mode("overwrite").parquet(frontier_out)
+    pages.write.parquet(frontier_out)
     return spark.read.parquet(frontier_out)

@@ -68,7 +68,7 @@ def load_roster_csv(spark: SparkSession, path: str, column: str = SEED_COLUMN) -
 
 
 def write_report_csv(report: DataFrame, path: str, columns: tuple[str, ...], order: str = "roster_id") -> None:
-    """Overwrite ``path`` with a headed CSV of ``columns`` sorted by ``order``.
+    """Write a headed CSV of ``columns`` to the new folder ``path``, sorted by ``order``.
 
     The global sort range-partitions rows, so part files in name order hold
     the rows in ``order``. Every part file starts with the header line.
@@ -76,8 +76,7 @@ def write_report_csv(report: DataFrame, path: str, columns: tuple[str, ...], ord
     (
         report.orderBy(order)
         .select(*columns)
-        .write.mode("overwrite")
-        .options(**CSV_DIALECT)
+        .write.options(**CSV_DIALECT)
         .option("emptyValue", "")
         .option("quoteAll", "false")
         .csv(path)
