@@ -91,3 +91,18 @@ def test_unfinished_markup_takes_linear_time(cut):
 def test_anchors_that_are_never_closed():
     _, _, links = parse_html("<a href='1'>one <b>two</b><a href='2'>three</a> four")
     assert links == [{"href": "1", "anchor_text": "one two three four"}, {"href": "2", "anchor_text": "three"}]
+
+
+def test_usual_tags_read_as_the_library_reads_them():
+    class Library(PageParser):
+        """Leaves all markup to the library."""
+        _read_tags = lambda self: 0
+
+    parts = ["<a href='/x?a=1&amp;b'>", '<A HREF="1" href="2">', "<a href=3>", "<a\xa0href='4'>", "</a>", "<br/>", "<p class='a'>", "</p >",
+             "</p a='1'>", "<title>", "</title>", "<h1/>", "<script>if (a<b) '</p>'</script>", "<!-- <b>x</b> -->", "<![if x]>", "a < b &lt; c", "<"]
+    for first in parts:
+        for second in parts:
+            page = f"<h1>T</h1>{first}one{second}two{first}three</a><p>four"
+            library = Library()
+            library.feed(page)
+            assert parse_html(page) == library.finish(), page
