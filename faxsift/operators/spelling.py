@@ -43,11 +43,14 @@ def website_typo_hints(roster: DataFrame, fetches: DataFrame) -> DataFrame:
     silent = listed.join(hosts.filter("NOT answered"), F.col("host_key") == F.col("host")).select("host_key", "sites")
     silent = silent.filter(F.length("host_key") <= LONGEST_HOST + MOST_EDITS)
     answering = hosts.filter("answered").filter(F.length("host") <= LONGEST_HOST).select(F.col("host").alias("suggestion"))
+    # A host has hundreds of shortened versions, which the sizes known before the join leave out. Without the hint,
+    # Spark would send all those of the answering hosts to every executor.
     near = (
         silent.withColumn("short", F.explode(shortened("host_key")))
-        .join(answering.withColumn("short", F.explode(shortened("suggestion"))), "short")
+        .join(answering.withColumn("short", F.explode(shortened("suggestion"))).hint("merge"), "short")
         .select("host_key", "sites", "suggestion").distinct()
         .withColumn("edits", F.levenshtein("host_key", "suggestion")).filter(F.col("edits") <= MOST_EDITS)
     )
+    near = stage_table(near, "near_hosts")  # read twice below
     least = near.groupBy("host_key").agg(F.min("edits").alias("edits"))
     return near.join(least, ["host_key", "edits"]).select("host_key", "suggestion", "edits", "sites")

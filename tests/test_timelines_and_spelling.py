@@ -10,8 +10,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from faxsift.operators import spelling
 from faxsift.operators.spelling import website_typo_hints
 from faxsift.operators.timelines import HOST_OUTAGES_SQL, host_outages, latest_value
+from faxsift.session import stage_table
 from faxsift.sources.tables import read_table
 
 T = datetime(2026, 3, 1)
@@ -71,3 +73,19 @@ def test_typo_hints_equal_comparing_all_hosts(spark):
         want |= {(h, g, n, sites[h]) for g, n in near.items() if n == min(near.values()) <= 2}
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert len({n for _, _, n, _ in want}) == 2
+
+
+def test_shortened_hosts_are_not_broadcast(spark, monkeypatch):
+    """Few hosts look small enough to broadcast, but their shortened versions are hundreds of times as many."""
+    plans = []
+
+    def staged(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage_table(df, label)
+
+    monkeypatch.setattr(spelling, "stage_table", staged)
+    roster = spark.createDataFrame([(1, "scool.ex")], "roster_id bigint, website string")
+    fetches = spark.createDataFrame([("http://school.ex/", 200), ("http://scool.ex/", None)], "url string, status int")
+    assert [tuple(r) for r in website_typo_hints(roster, fetches).collect()] == [("scool.ex", "school.ex", 1, 1)]
+    joins = [line for plan in plans for line in plan.splitlines() if "Join [short" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
