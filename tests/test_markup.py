@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import time
 from html.parser import HTMLParser
 
@@ -106,3 +107,16 @@ def test_usual_tags_read_as_the_library_reads_them():
             library = Library()
             library.feed(page)
             assert parse_html(page) == library.finish(), page
+
+
+def test_pages_of_usual_markup_equal_the_parser():
+    """Random rows of tags, closed in any order."""
+    rng = random.Random(3)
+    parts = ["<a href='/x?a=1&amp;b'>", '<A HREF="1" href="2">', "<a href>", "<a name='q'>", "</a>", "</a>", "<br/>", "<p class='a'>", "</p>", "</div>",
+             "<div>", "<div/>", "<title>", "</title>", "<title>t</title>", "<title> </title>", "<h1>", "</h1>", "<script>if (a<b) '</p>'</script>",
+             "<STYLE x='1'> </style >", "<!-- - -- x --->", "<!-->", "<!DOCTYPE html>", " one ", " ", "two &amp; &lt", "<template>", "</template>"]
+    for _ in range(20_000):
+        page = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        parser = PageParser()
+        parser.feed(page)
+        assert parse_html(page) == parser.finish(), page
