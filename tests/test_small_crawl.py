@@ -15,7 +15,8 @@ from datetime import datetime
 
 import pytest
 
-from faxsift.plans import catalog
+from faxsift.plans import catalog, outputs
+from faxsift.plans.crawl import CrawlRun
 
 T = datetime(2026, 5, 1, 12)
 DISTRICT = "<title>District</title><p>Fax: 360-555-0100</p><a href='/contact'>Contact <b>us</b></a><a href='mailto:x@y'>mail</a>"
@@ -153,3 +154,9 @@ def test_words_near_checked_numbers(spark, folder):
 def test_archive_lists_each_body(spark, folder):
     sizes = {10: DISTRICT, 11: CONTACT, 12: SCHOOL, 13: "busy", 14: ABOUT, 15: "<p>Lincoln</p>"}
     assert rows(catalog.response_archive(spark, folder)) == [(i, 1, 1, len(body)) for i, body in sizes.items()]
+
+
+def test_number_format_audit_reads_pages_once(spark, folder):
+    run = CrawlRun(*(spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("site_roster", "crawl_fetches")))
+    assert rows(outputs.number_format_audit(run)) == [("(ddd) ddd-dddd", 1, 1, 1, 1), ("ddd-ddd-dddd", 3, 2, 3, 3)]
+    assert run._facts is None  # those would take another pass over all pages
