@@ -160,3 +160,13 @@ def test_number_format_audit_reads_pages_once(spark, folder):
     run = CrawlRun(*(spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("site_roster", "crawl_fetches")))
     assert rows(outputs.number_format_audit(run)) == [("(ddd) ddd-dddd", 1, 1, 1, 1), ("ddd-ddd-dddd", 3, 2, 3, 3)]
     assert run._facts is None  # those would take another pass over all pages
+
+
+def test_pages_are_read_when_needed_and_only_once(spark, folder):
+    run = CrawlRun(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("site_roster", "crawl_fetches")))
+    read = lambda: sorted(r.fetch_id for table in run._read for r in table.select("fetch_id").collect())
+    run.visits.collect()
+    assert read() == [10, 12, 15]  # links come from homepages
+    run.report.collect()
+    assert read() == [10, 11, 12, 14, 15]
+    assert sorted(r.fetch_id for r in run.facts.collect()) == sorted(r.fetch_id for r in run.page_facts.collect()) == read()
