@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faxsift.operators.joins import join_hot_aware
+from faxsift.operators.pages import parse_usable
 from faxsift.plans.crawl import CrawlRun
 from faxsift.session import stage_table
 
@@ -38,7 +39,7 @@ def site_emails(run: CrawlRun) -> DataFrame:
     """
     linked = F.array_distinct(F.flatten(F.transform(
         F.filter("links", lambda a: F.lower(F.left(a["href"], F.lit(7))) == "mailto:"), lambda a: addresses(mail_target(a["href"])))))
-    pages = run.parsed_pages.select(F.col("fetch_id"), addresses(F.col("text")).alias("shown"), linked.alias("linked"))
+    pages = parse_usable(run.fetches, run.visited_pages).select(F.col("fetch_id"), addresses(F.col("text")).alias("shown"), linked.alias("linked"))
     pages = stage_table(pages.filter("size(shown) + size(linked) > 0"), "addresses")
     visits = run.visits.filter("outcome = 'ok'").select("website", "page_rank", "url", "final_fetch_id")
     # Every school below a district's host visits the same pages.
